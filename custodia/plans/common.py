@@ -57,20 +57,56 @@ def sponsor_feed_dates(t: Tables) -> DataFrame:
             .agg(F.max("as_of_date").alias("_fd_date")))
 
 
+def networked_fund_date(t: Tables):
+    """Latest NETWORKED_FUND feed date as a Python value (a fixed-size table, one scalar)."""
+    return feed_date(t, "NETWORKED_FUND").first()["feed_date"]
+
+
+def security_feed_date(t: Tables):
+    """Latest SECURITY feed date: the 'current' date for security versions (None when absent)."""
+    return feed_date(t, "SECURITY").first()["feed_date"]
+
+
 def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_of") -> DataFrame:
     """Attach each account's feed freshness date.
 
     Sponsor feed date for its (sponsor_code, sponsor_type), else its own as_of_date;
     location 128 takes the latest NETWORKED_FUND date instead, even when that is NULL.
-    feed_dates has a fixed size, so both lookups are broadcast.
+    feed_dates has a fixed size (one row per feed and sponsor), so the sponsor lookup is
+    broadcast and the networked-fund date is a single literal.
     """
     sponsor = sponsor_feed_dates(t)
-    networked = feed_date(t, "NETWORKED_FUND").select(F.col("feed_date").alias("_nf_date"))
+    nf = networked_fund_date(t)
+    nf_col = F.lit(nf).cast("timestamp_ntz")
     joined = accounts.join(
         F.broadcast(sponsor),
         (norm(accounts["sponsor_code"]) == F.col("_fd_code")) & (norm(accounts["sponsor_type"]) == F.col("_fd_type")),
         "left",
-    ).crossJoin(F.broadcast(networked))
-    as_of: Column = F.when(F.col("location_code") == NETWORKED_FUND_LOCATION, F.col("_nf_date")) \
+    )
+    as_of: Column = F.when(F.col("location_code") == NETWORKED_FUND_LOCATION, nf_col) \
         .otherwise(F.coalesce(F.col("_fd_date"), F.col("as_of_date")))
-    return joined.withColumn(name, as_of).drop("_fd_code", "_fd_type", "_fd_date", "_nf_date")
+    return joined.withColumn(name, as_of).drop("_fd_code", "_fd_type", "_fd_date")
+
+
+def distinct_accounts(t: Tables) -> DataFrame:
+    """Accounts with identical re-sent rows counted once (differing rows are all kept)."""
+    return t["accounts"].distinct()
+
+
+def holdings_distinct(t: Tables) -> DataFrame:
+    """Holdings with re-sent copies removed; rows equal in position_id are copies of each other."""
+    return t["holdings"].dropDuplicates(["position_id"])
+
+
+def account_as_of_dates(t: Tables) -> DataFrame:
+    """One row per (account_id, location_code) with its feed freshness date.
+
+    The account's own date is the latest non-null of its rows; the sponsor date wins when
+    the sponsor feed has one, and location 128 takes the networked-fund feed date.
+    """
+    acc = (t["accounts"].groupBy("account_id", "location_code")
+           .agg(F.max("as_of_date").alias("as_of_date"),
+                F.max("sponsor_code").alias("sponsor_code"),
+                F.max("sponsor_type").alias("sponsor_type")))
+    return with_account_as_of(acc, t, "_as_of").select(
+        "account_id", "location_code", F.col("_as_of").alias("as_of_date"))
