@@ -67,24 +67,27 @@ def security_feed_date(t: Tables):
     return feed_date(t, "SECURITY").first()["feed_date"]
 
 
-def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_of") -> DataFrame:
+def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_of",
+                       networked_fund_rule: bool = True) -> DataFrame:
     """Attach each account's feed freshness date.
 
     Sponsor feed date for its (sponsor_code, sponsor_type), else its own as_of_date;
-    location 128 takes the latest NETWORKED_FUND date instead, even when that is NULL.
+    location 128 takes the latest NETWORKED_FUND date instead, even when that is NULL
+    (the transaction ledger turns that rule off with ``networked_fund_rule=False``).
     feed_dates has a fixed size (one row per feed and sponsor), so the sponsor lookup is
     broadcast and the networked-fund date is a single literal.
     """
     sponsor = sponsor_feed_dates(t)
-    nf = networked_fund_date(t)
+    nf = networked_fund_date(t) if networked_fund_rule else None
     nf_col = F.lit(nf).cast("timestamp_ntz")
     joined = accounts.join(
         F.broadcast(sponsor),
         (norm(accounts["sponsor_code"]) == F.col("_fd_code")) & (norm(accounts["sponsor_type"]) == F.col("_fd_type")),
         "left",
     )
-    as_of: Column = F.when(F.col("location_code") == NETWORKED_FUND_LOCATION, nf_col) \
-        .otherwise(F.coalesce(F.col("_fd_date"), F.col("as_of_date")))
+    as_of: Column = F.coalesce(F.col("_fd_date"), F.col("as_of_date"))
+    if networked_fund_rule:
+        as_of = F.when(F.col("location_code") == NETWORKED_FUND_LOCATION, nf_col).otherwise(as_of)
     return joined.withColumn(name, as_of).drop("_fd_code", "_fd_type", "_fd_date")
 
 
