@@ -362,3 +362,126 @@ def completed_task_rows(t: Tables, tenant: int, before=None) -> DataFrame:
 def numbered(rows: DataFrame, ddl: str, start_after=0) -> DataFrame:
     """Rows numbered 1..n in task order (after ``start_after``), fitted to the list schema."""
     return _conform(assign_row_numbers(rows, "task_id", start_after), ddl)
+
+
+# ---- description override -------------------------------------------------------------------
+
+# Task families whose type descriptions do not explain the task, and the text shown instead, per tenant.
+DESCRIPTION_OVERRIDES = {1: ("MFO", "MFO Review"), 3: ("MFO", "MFO Review")}
+
+
+def task_description_override_frame(t: Tables, overrides: dict | None = None) -> DataFrame:
+    """Current tasks with the description of one task family per tenant rewritten.
+
+    ``overrides`` maps a tenant to (task_category, description); the mapping is a literal
+    in the plan, so this is a projection of the latest task versions.
+    """
+    overrides = DESCRIPTION_OVERRIDES if overrides is None else overrides
+    tasks = latest_tasks(t)
+    hit = F.lit(False)
+    text = F.lit(None).cast("string")
+    for tenant, (category, description) in sorted(overrides.items()):
+        match = (F.col("tenant_id") == tenant) & (F.upper(F.rtrim("task_category")) == category.upper())
+        hit = hit | F.coalesce(match, F.lit(False))
+        text = F.when(match, F.lit(description)).otherwise(text)
+    return tasks.select("task_id", "tenant_id", "task_type_id", "task_category",
+                        F.when(hit, text).otherwise(F.col("task_type_description")).alias("task_type_description"),
+                        hit.alias("overridden"))
+
+
+# ---- publishing -----------------------------------------------------------------------------
+
+def _stamp_run(t: Tables, root: str, list_name: str, tenant: int, started) -> None:
+    """Append one run-log row (list, tenant, start and end time) after a successful publish."""
+    import datetime as _dt
+
+    spark = t.spark
+    row = [(list_name, int(tenant), started, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+    log = spark.createDataFrame(row, "list string, tenant_id int, started_at timestamp_ntz, ended_at timestamp_ntz")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/task_lists/run_log")
+
+
+def _replace_tenant(t: Tables, table_root: str, tenant: int, rows: DataFrame) -> DataFrame:
+    """Publish the list with this tenant's rows replaced and other tenants' rows kept."""
+    from custodia.sinks.tables import publish, read_published
+
+    previous = read_published(t.spark, table_root)
+    merged = rows if previous is None else previous.filter(F.col("tenant_id") != tenant).unionByName(
+        rows.select(*previous.columns))
+    return publish(merged.repartitionByRange("task_id"), table_root, sort_within=["task_id"])
+
+
+def publish_open_list(t: Tables, tenant: int, root: str) -> DataFrame:
+    """Build the open list of a tenant and publish it with its side tables; returns that tenant's rows."""
+    import datetime as _dt
+
+    from custodia.sinks.tables import publish
+
+    check_tenant(tenant)
+    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = numbered(open_task_rows(t, tenant), OPEN_LIST_SCHEMA)
+    table = _replace_tenant(t, f"{root}/task_lists/open", tenant, rows)
+    if tenant == 1:
+        publish(shared_rep_expansion_frame(t), f"{root}/task_lists/shared_reps")
+        publish(communication_sync_frame(t), f"{root}/task_lists/communication_status")
+    _stamp_run(t, root, "open", tenant, started)
+    return table.filter(F.col("tenant_id") == tenant)
+
+
+def publish_completed_list(t: Tables, tenant: int, root: str, before=None) -> DataFrame:
+    """Build the completed list of a tenant (as of ``before`` when given) and publish it."""
+    import datetime as _dt
+
+    check_tenant(tenant)
+    started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    rows = numbered(completed_task_rows(t, tenant, before), COMPLETED_LIST_SCHEMA)
+    table = _replace_tenant(t, f"{root}/task_lists/completed", tenant, rows)
+    _stamp_run(t, root, "completed", tenant, started)
+    return table.filter(F.col("tenant_id") == tenant)
+
+
+def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str) -> DataFrame:
+    """Rebuild the rows of ``items`` (task_ids) in the published completed list of a tenant.
+
+    Rows of other tasks keep their values and row numbers. Rebuilt rows are numbered in
+    task order after the greatest number among the kept rows, so running the same refresh
+    again gives the same table. Items that are no longer completed drop out.
+    """
+    from custodia.sinks.tables import publish, read_published
+
+    check_tenant(tenant)
+    table_root = f"{root}/task_lists/completed"
+    previous = read_published(t.spark, table_root)
+    if previous is None:
+        previous = t.spark.createDataFrame([], COMPLETED_LIST_SCHEMA)
+    keys = items.select("task_id").distinct()
+    mine = previous.filter(F.col("tenant_id") == tenant)
+    kept = mine.join(keys, "task_id", "left_anti")
+    top = kept.agg(F.coalesce(F.max("row_number"), F.lit(0)).alias("_top"))
+    rebuilt = completed_task_rows(t, tenant).join(keys, "task_id", "left_semi")
+    rebuilt = _numbered_after(rebuilt, top)
+    merged = previous.filter(F.col("tenant_id") != tenant).unionByName(kept).unionByName(
+        rebuilt.select(*previous.columns))
+    return publish(merged.repartitionByRange("task_id"), table_root, sort_within=["task_id"]).filter(
+        F.col("tenant_id") == tenant)
+
+
+def _numbered_after(rows: DataFrame, top: DataFrame) -> DataFrame:
+    """Rows numbered in task order after the single value in ``top`` (a one-row frame)."""
+    numbered_rows = assign_row_numbers(rows, "task_id")
+    shifted = numbered_rows.join(F.broadcast(top), how="inner").withColumn(
+        "row_number", (F.col("row_number") + F.col("_top")).cast("int")).drop("_top")
+    return _conform(shifted, COMPLETED_LIST_SCHEMA)
+
+
+def changed_items(t: Tables, since) -> DataFrame:
+    """task_ids whose latest version was updated at or after ``since``."""
+    return latest_tasks(t).filter(F.col("updated_at") >= ts(parse_date(since))).select("task_id")
+
+
+def publish_supervisor_snapshot(t: Tables, root: str) -> DataFrame:
+    """Replace the supervisor snapshot with the representative table, switching readers only on success."""
+    from custodia.sinks.tables import publish
+
+    cols = ["rep_id", "master_id", "manager_id", "dp_rep_id", "rep_type_code", "corr_bd", "supervisor_rep_type"]
+    return publish(t["reps"].select(*cols), f"{root}/supervisor_snapshot")
