@@ -57,14 +57,14 @@ def sponsor_feed_dates(t: Tables) -> DataFrame:
             .agg(F.max("as_of_date").alias("_fd_date")))
 
 
-def networked_fund_date(t: Tables):
-    """Latest NETWORKED_FUND feed date as a Python value (a fixed-size table, one scalar)."""
-    return feed_date(t, "NETWORKED_FUND").first()["feed_date"]
+def networked_fund_date(t: Tables) -> Column:
+    """Latest NETWORKED_FUND feed date as a scalar subquery (evaluated once inside the plan)."""
+    return feed_date(t, "NETWORKED_FUND").scalar()
 
 
-def security_feed_date(t: Tables):
-    """Latest SECURITY feed date: the 'current' date for security versions (None when absent)."""
-    return feed_date(t, "SECURITY").first()["feed_date"]
+def security_feed_date(t: Tables) -> Column:
+    """Latest SECURITY feed date, the 'current' date for security versions, as a scalar subquery."""
+    return feed_date(t, "SECURITY").scalar()
 
 
 def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_of",
@@ -75,11 +75,10 @@ def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_o
     location 128 takes the latest NETWORKED_FUND date instead, even when that is NULL
     (the transaction ledger turns that rule off with ``networked_fund_rule=False``).
     feed_dates has a fixed size (one row per feed and sponsor), so the sponsor lookup is
-    broadcast and the networked-fund date is a single literal.
+    broadcast and the networked-fund date is a scalar subquery.
     """
     sponsor = sponsor_feed_dates(t)
-    nf = networked_fund_date(t) if networked_fund_rule else None
-    nf_col = F.lit(nf).cast("timestamp_ntz")
+    nf_col = networked_fund_date(t) if networked_fund_rule else None
     joined = accounts.join(
         F.broadcast(sponsor),
         (norm(accounts["sponsor_code"]) == F.col("_fd_code")) & (norm(accounts["sponsor_type"]) == F.col("_fd_type")),
@@ -93,12 +92,12 @@ def with_account_as_of(accounts: DataFrame, t: Tables, name: str = "account_as_o
 
 def distinct_accounts(t: Tables) -> DataFrame:
     """Accounts with identical re-sent rows counted once (differing rows are all kept)."""
-    return t["accounts"].distinct()
+    return t.shared("accounts_distinct", lambda: t["accounts"].distinct())
 
 
 def holdings_distinct(t: Tables) -> DataFrame:
     """Holdings with re-sent copies removed; rows equal in position_id are copies of each other."""
-    return t["holdings"].dropDuplicates(["position_id"])
+    return t.shared("holdings_distinct", lambda: t["holdings"].dropDuplicates(["position_id"]))
 
 
 def account_as_of_dates(t: Tables) -> DataFrame:

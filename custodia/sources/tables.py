@@ -18,6 +18,7 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._overrides = dict(overrides or {})
+        self._plans: dict = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -31,6 +32,16 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 
+    def shared(self, key, build):
+        """The DataFrame ``build()`` made for ``key`` on first use, the same object afterwards.
+
+        Branches of one report that need the same intermediate get one plan for it, so Spark
+        computes its shuffle once and reuses the exchange.
+        """
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this mapping that serves ``df`` for ``name`` (streams and tests use it)."""
         merged = dict(self._overrides)
