@@ -1 +1,15 @@
-"""Business jobs: positions, account summary, transaction ledger, task lists, data quality."""
+"""Job plans. Next to some plans lies ``<job>.sql``: a DuckDB statement of the same result
+over the feed tables registered as views, used to cross-check the Spark plan."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement stored beside the plans for job ``name``."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

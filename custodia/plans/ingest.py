@@ -77,7 +77,9 @@ def task_activity_clean(t: Tables) -> tuple[DataFrame, DataFrame]:
 def security_prices_clean(t: Tables) -> DataFrame:
     """One price per (security, date): the greatest, with the least source carrying it, and a conflict flag."""
     p = t["security_prices"].filter(F.col("price").isNotNull()).distinct()
-    pick = F.min_by(F.col("price_source"), F.struct(-F.col("price"), F.col("price_source")))
+    # Among the rows with the greatest price, the least non-NULL source (NULL only if all are NULL).
+    pick = F.min_by(F.col("price_source"),
+                    F.struct(-F.col("price"), F.col("price_source").isNull(), F.col("price_source")))
     return (p.groupBy("security_id", "price_date")
             .agg(F.max("price").alias("price"), pick.alias("price_source"),
                  F.count_distinct("price").alias("distinct_prices"))

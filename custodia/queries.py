@@ -39,6 +39,14 @@ def _root(spark: SparkSession, out: str | None) -> str:
     return (out or output_root(spark)).rstrip("/")
 
 
+def _load_root(spark: SparkSession, out: str | None, name: str) -> str:
+    """Where a load keeps its current tables: ``out`` when given (loads upsert into what is
+    there), else a fresh folder so an unnamed run starts from empty tables."""
+    from custodia.sinks.tables import fresh_path
+
+    return out.rstrip("/") if out else fresh_path(spark, name)
+
+
 # ---- positions ------------------------------------------------------------------------------
 
 POSITIONS_DIRECT = ("account_id bigint, location_code int, account_no string, position_source_code int, "
@@ -311,43 +319,43 @@ def transfer_chains(spark: SparkSession, folder):
 # ---- loads ----------------------------------------------------------------------------------
 
 def ingest_accounts(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_accounts(_t(spark, folder), _root(spark, out))
+    written = ingest.load_accounts(_t(spark, folder), _load_root(spark, out, "ingest_accounts"))
     return _shape(written, "account_id bigint, location_code int, location_class string, as_of_date timestamp, "
                            "parent_id bigint, parent_missing boolean, is_closed boolean, updated_at timestamp")
 
 
 def ingest_holdings(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_holdings(_t(spark, folder), _root(spark, out))
+    written = ingest.load_holdings(_t(spark, folder), _load_root(spark, out, "ingest_holdings"))
     return _shape(written, "position_id bigint, owner_account_id bigint, location_code int, security_id bigint, "
                            "quantity decimal(18,6), market_value decimal(19,4), loaded_at timestamp")
 
 
 def ingest_task_activity(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_task_activity(_t(spark, folder), _root(spark, out))
+    written = ingest.load_task_activity(_t(spark, folder), _load_root(spark, out, "ingest_task_activity"))
     return _shape(written, "activity_id bigint, task_id bigint, kind string, occurred_at timestamp, status string, "
                            "actor string, text string, text_chars int")
 
 
 def ingest_security_prices(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_security_prices(_t(spark, folder), _root(spark, out))
+    written = ingest.load_security_prices(_t(spark, folder), _load_root(spark, out, "ingest_security_prices"))
     return _shape(written, "security_id bigint, price_date timestamp, price decimal(18,6), price_source string, "
                            "distinct_prices bigint, conflict boolean")
 
 
 def ingest_sponsor_txns(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_sponsor_txns(_t(spark, folder), _root(spark, out))
+    written = ingest.load_sponsor_txns(_t(spark, folder), _load_root(spark, out, "ingest_sponsor_txns"))
     return _shape(written, "txn_id bigint, synthetic boolean, sponsor_code string, sponsor_account_no string, "
                            "txn_code string, activity_date timestamp, amount decimal(19,4)")
 
 
 def ingest_security_versions(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_security_versions(_t(spark, folder), _root(spark, out))
+    written = ingest.load_security_versions(_t(spark, folder), _load_root(spark, out, "ingest_security_versions"))
     return _shape(written, "security_id bigint, security_source_code int, start_date timestamp, "
                            "end_date timestamp, overlaps boolean, version_count bigint, bad_interval boolean")
 
 
 def ingest_review_tasks(spark: SparkSession, folder, out: str | None = None):
-    written = ingest.load_review_tasks(_t(spark, folder), _root(spark, out))
+    written = ingest.load_review_tasks(_t(spark, folder), _load_root(spark, out, "ingest_review_tasks"))
     return _shape(written, "task_id bigint, tenant_id int, status string, updated_at timestamp, is_open boolean, "
                            "versions bigint")
 
