@@ -40,8 +40,15 @@ def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                   sort_within: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet; ``partition_by`` lays out folders, ``sort_within`` clusters files."""
-    if sort_within:
+    """Write ``df`` as Parquet; ``partition_by`` lays out folders, ``sort_within`` clusters files.
+
+    Before a partitioned write the rows are clustered on the folder columns with a rebalance
+    hint, so each task writes few folders instead of a file into every folder; adaptive
+    execution splits a very large folder value across tasks and merges small ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_within)
+    elif sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode(mode)
     if partition_by:
