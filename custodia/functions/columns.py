@@ -89,9 +89,14 @@ def interval_end(c) -> Column:
 
 
 def valid_at(start, end, at) -> Column:
-    """Inclusive interval test with open ends."""
-    at = col(at)
-    return (interval_start(start) <= at) & (at <= interval_end(end))
+    """Inclusive interval test with open ends (NULL start as 1900-01-01, NULL end as 2099-12-31).
+
+    Written as NULL tests and comparisons, not ``coalesce``, so Parquet scans can push it down.
+    """
+    start, end, at = col(start), col(end), col(at)
+    lo_ok = (start.isNull() & (ts(OPEN_START) <= at)) | (start <= at)
+    hi_ok = (end.isNull() & (at <= ts(OPEN_END))) | (at <= end)
+    return lo_ok & hi_ok
 
 
 def is_house(loc) -> Column:
