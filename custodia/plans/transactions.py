@@ -43,8 +43,10 @@ def sponsor_txns_distinct(t: Tables) -> DataFrame:
 
 def ledger_scope(t: Tables) -> DataFrame:
     """Distinct external account rows with their normalised sponsor keys and as-of date (no location-128 rule)."""
-    acc = distinct_accounts(t).filter(is_external("location_code")).select(
-        "account_id", "location_code", "sponsor_code", "sponsor_type", "sponsor_account_no", "as_of_date")
+    # Rows equal in (account_id, location_code) are re-sent copies, so projecting before the
+    # distinct gives the same rows while shuffling only the columns the ledger needs.
+    acc = t["accounts"].filter(is_external("location_code")).select(
+        "account_id", "location_code", "sponsor_code", "sponsor_type", "sponsor_account_no", "as_of_date").distinct()
     acc = with_account_as_of(acc, t, "scope_as_of", networked_fund_rule=False)
     return acc.select("account_id", "location_code", norm("sponsor_code").alias("_s_code"),
                       norm("sponsor_account_no").alias("_s_no"), "scope_as_of")
@@ -154,7 +156,7 @@ def superseded_transactions_frame(t: Tables) -> DataFrame:
 # ---- transfer links -------------------------------------------------------------------------
 
 def scope_numbers(t: Tables) -> DataFrame:
-    return (distinct_accounts(t).filter(is_external("location_code") & F.col("sponsor_account_no").isNotNull())
+    return (t["accounts"].filter(is_external("location_code") & F.col("sponsor_account_no").isNotNull())
             .select(norm("sponsor_account_no").alias("_no")).distinct())
 
 
@@ -210,7 +212,7 @@ def with_transfers(df: DataFrame, t: Tables, key: str = "txn_key", loc: str = "l
 def _txn_locations(t: Tables) -> DataFrame:
     """Each distinct sponsor transaction with the location of every external account it belongs to."""
     s = t["sponsor_txns"].select("txn_id", "sponsor_code", "sponsor_account_no").distinct()
-    acc = (distinct_accounts(t).filter(is_external("location_code"))
+    acc = (t["accounts"].filter(is_external("location_code"))
            .select(norm("sponsor_code").alias("_s_code"), norm("sponsor_account_no").alias("_s_no"), "location_code")
            .distinct())
     j = s.join(acc, (norm(s["sponsor_code"]) == F.col("_s_code")) & (norm(s["sponsor_account_no"]) == F.col("_s_no")))
