@@ -1,8 +1,8 @@
 """Iterative graph operators built from joins: transitive closure and connected components.
 
-Each round is one or two shuffle joins; lineage is cut every round with ``checkpoint()``
+Each round is a few shuffle joins; lineage is cut every round with ``checkpoint()``
 (written to the shared checkpoint folder), so a lost executor recomputes at most one round.
-The loop's only driver-side work is one count per round to test convergence.
+The loops run until nothing changes; their only driver-side work is one small test per round.
 """
 
 from __future__ import annotations
@@ -10,24 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 10_000
+from custodia.session import ensure_checkpoint_dir
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
-                       max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (node, ancestor, depth) reachable by following ``src -> dst`` edges.
 
     Breadth-first: round k extends the pairs first found at depth k-1 by one edge, so the
     first time a pair is found is its smallest depth. A node never lists itself, which stops
     cycles. Nodes that appear only as ``dst`` are reached but have no outgoing edges.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct()
     found = e.filter(F.col("_from") != F.col("_to")).select(
         F.col("_from").alias("node"), F.col("_to").alias("ancestor"), F.lit(1).alias("depth"))
     found = found.checkpoint(eager=True)
     frontier = found
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = (frontier.join(e, frontier["ancestor"] == e["_from"])
                 .select("node", F.col("_to").alias("ancestor"))
@@ -41,25 +41,35 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst",
     return found
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node with the smallest node of its undirected component.
 
-    Min-label propagation: each round every node takes the smallest label among itself and
-    its neighbours, until no label changes. Rounds grow with the component diameter only.
+    Every edge points from a node ``u`` to a smaller node ``v``. A round first links the larger
+    neighbours of each node to its smallest neighbour, then the smaller ones and the node itself.
+    Paths shorten by about half each round, so a chain of n links takes some log2(n) rounds.
+    Edges with a NULL end are ignored; a node that is linked only with itself keeps its own label.
     """
-    und = edges.select(F.col(a).alias("_u"), F.col(b).alias("_v")).unionByName(
-        edges.select(F.col(b).alias("_u"), F.col(a).alias("_v"))).distinct().checkpoint(eager=True)
-    labels = und.groupBy(F.col("_u").alias("node")).agg(F.least(F.min("_v"), F.first("_u")).alias("label"))
-    labels = labels.select("node", F.least(F.col("label"), F.col("node")).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposed = (und.join(labels, und["_v"] == labels["node"])
-                    .groupBy(F.col("_u").alias("node")).agg(F.min("label").alias("_p")))
-        nxt = (labels.join(proposed, "node", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("_p"), F.col("label"))).alias("label"),
-                       (F.col("_p") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
+    down = given.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    down, state = _checkpointed(down)
+    while True:
+        both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        before = state
+        down, state = _checkpointed(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
+        if state == before:
             break
-    return labels
+    roots = down.select("v").unionByName(given.filter("u = v").select("v").join(
+        down.select(F.col("u").alias("v")), "v", "left_anti")).distinct()
+    return down.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
+        roots.select(F.col("v").alias("node"), F.col("v").alias("label")))
+
+
+def _checkpointed(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges cut from their lineage, and a fingerprint of the whole set."""
+    edges = edges.checkpoint(eager=True)
+    return edges, tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
