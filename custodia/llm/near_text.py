@@ -73,7 +73,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(coordinate, doc): where each document must be looked up to meet all its candidates.
+    """(coordinate, doc, shared): where each document must be looked up to meet all its candidates,
+    and how many of its coordinates any other document has.
 
     Coordinates are taken from the rarest to the most common. Two documents that share MATCHES
     of them share one that has fewer than MATCHES shared coordinates after it in either's order.
@@ -84,7 +85,8 @@ def postings(sets: DataFrame) -> DataFrame:
     ranked = posted.join(shared, "coordinate").groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("ranked"))
     prefix = F.slice("ranked", F.lit(1), F.size("ranked") - MATCHES + 1)
-    return ranked.filter(F.size("ranked") >= MATCHES).select("doc", F.explode(prefix["coordinate"]).alias("coordinate"))
+    return ranked.filter(F.size("ranked") >= MATCHES).select(
+        F.explode(prefix["coordinate"]).alias("coordinate"), "doc", F.size("ranked").alias("shared"))
 
 
 def collide(a: str, b: str) -> Column:
@@ -92,13 +94,10 @@ def collide(a: str, b: str) -> Column:
     return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) >= MATCHES
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures collide and whose full shingle sets are similar enough."""
-    signed = sets.select("doc", "signature")
-    likely = stored(pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
-                    .filter(collide("sa", "sb")).select("a", "b"), "candidates")
+def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc and shingles: the whole set of each document in ``wanted``."""
 
-    def full_sets(batches):
+    def collect(batches):
         for batch in batches:
             found = list(shingle_sets(batch.column(1)))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
@@ -106,22 +105,56 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc", "shingles"])
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(texts(docs).join(wanted, "doc_id", "left_semi").mapInArrow(
-        full_sets, "doc long, shingles array<long>"), "shingles")
+    return texts(docs).join(wanted.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+        collect, "doc long, shingles array<long>")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures collide and whose full shingle sets are similar enough."""
+    signed = sets.select("doc", "signature")
+    likely = stored(pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b")
+                    .filter(collide("sa", "sb")).select("a", "b"), "candidates")
     both = F.size(F.array_intersect("x", "y"))
     return likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").filter(
         100 * both >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
 
 
+def undecided(lists: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one posting list that are in different groups and may still be similar.
+
+    Shingles that no other document of these lists has can't be shared. They bound the similarity
+    of a document to any other of its list, which has at least the size of the smallest: most
+    copies with many edits drop out here, without a comparison.
+    """
+    members = lists.select("coordinate", "doc").join(groups.toDF("doc", "label"), "doc", "left").select(
+        "coordinate", "doc", F.coalesce("label", "doc").alias("label"))
+    mixed = members.groupBy("coordinate").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y")
+    members = stored(members.join(mixed.select("coordinate"), "coordinate"), "mixed-lists")
+    open_sets = full.join(members.select("doc").distinct(), "doc")
+    own = open_sets.select("doc", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc")).filter("n = 1").groupBy("doc").agg(F.count("n").alias("own"))
+    sizes = open_sets.select("doc", F.size("shingles").alias("size")).join(own, "doc", "left").select(
+        "doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    sized = stored(members.join(sizes, "doc"), "bounds")
+    smallest = sized.groupBy("coordinate").agg(F.min("size").alias("smallest"))
+    able = stored(sized.join(smallest, "coordinate").filter(
+        100 * F.col("common") >= SIMILAR_PERCENT * (F.col("size") + F.greatest("common", "smallest") - F.col("common")))
+        .select("coordinate", "doc", "label"), "undecided")
+    labels = able.select("coordinate", "label").distinct()
+    split = labels.toDF("coordinate", "x").join(labels.toDF("coordinate", "y"), "coordinate").filter("x < y")
+    return (split.join(able.toDF("coordinate", "a", "x"), ["coordinate", "x"])
+            .join(able.toDF("coordinate", "b", "y"), ["coordinate", "y"])
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked through pairs of similar texts.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and kept (whether the
-    document is that one). Equal sets are compared once. Each posting list is first linked to one
-    of its members; only documents of one list that this leaves in different groups are then
-    compared with each other, so a large group of copies costs one comparison for each document
-    and list. Null, empty and wordless texts stand alone; rows that repeat a doc_id are repeated;
+    document is that one). Equal sets are compared once. Each posting list is first linked to the
+    member that has most in common with others, often the original of all copies; only documents
+    that this leaves in different groups and that may still be similar are then compared with
+    each other. So a large group of copies costs one comparison for each document and list. Null, empty and wordless texts stand alone; rows that repeat a doc_id are repeated;
     an empty table gives no rows; other columns are ignored.
     """
     signed = stored(signatures(docs), "signatures")
@@ -130,22 +163,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "set_id", F.col("first.doc_id").alias("doc"), "first.signature"), "sets")
     lists = stored(postings(sets), "postings")
 
-    chosen = lists.groupBy("coordinate").agg(
-        F.min(F.struct(F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"].alias("hub"))
-    spokes = lists.join(chosen, "coordinate").filter("doc <> hub").select(
+    full = stored(full_sets(docs, lists), "shingles")
+
+    hub = F.max(F.struct("shared", F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"]
+    spokes = lists.join(lists.groupBy("coordinate").agg(hub.alias("hub")), "coordinate").filter("doc <> hub").select(
         F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
-    links = stored(confirmed(spokes, sets, docs), "links")
+    links = stored(confirmed(spokes, sets, full), "links")
     groups = connected_components(links)
-
-    members = stored(lists.join(groups.toDF("doc", "label"), "doc", "left").select(
-        "coordinate", "doc", F.coalesce("label", "doc").alias("label")), "members")
-    labels = members.select("coordinate", "label").distinct()
-    split = labels.toDF("coordinate", "x").join(labels.toDF("coordinate", "y"), "coordinate").filter("x < y")
-    rest = (split.join(members.toDF("coordinate", "a", "x"), ["coordinate", "x"])
-            .join(members.toDF("coordinate", "b", "y"), ["coordinate", "y"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(spokes, ["a", "b"], "left_anti"))
-    more = stored(confirmed(rest, sets, docs), "more-links")
+    more = stored(confirmed(undecided(lists, groups, full), sets, full), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
 
