@@ -109,6 +109,11 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         collect, "doc long, shingles array<long>")
 
 
+def similar(both: Column, x: Column, y: Column) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` with ``both`` shared elements are similar enough."""
+    return 100 * both >= SIMILAR_PERCENT * (x + y - both)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
     """The pairs (a, b) whose signatures collide and whose full shingle sets are similar enough."""
     signed = sets.select("doc", "signature")
@@ -116,15 +121,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFrame:
                     .filter(collide("sa", "sb")).select("a", "b"), "candidates")
     both = F.size(F.array_intersect("x", "y"))
     return likely.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").filter(
-        100 * both >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - both)).select("a", "b")
+        similar(both, F.size("x"), F.size("y"))).select("a", "b")
 
 
 def undecided(lists: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one posting list that are in different groups and may still be similar.
+    """Members (coordinate, doc, label, size, common) of posting lists that span several groups, if
+    they may be similar to others of their list.
 
-    Shingles that no other document of these lists has can't be shared. They bound the similarity
-    of a document to any other of its list, which has at least the size of the smallest: most
-    copies with many edits drop out here, without a comparison.
+    ``common`` counts the shingles that any other document of these lists has. It bounds the
+    similarity of a document to any other of its list, which has at least the size of the
+    smallest: most copies with many edits drop out here, without a comparison.
     """
     members = lists.select("coordinate", "doc").join(groups.toDF("doc", "label"), "doc", "left").select(
         "coordinate", "doc", F.coalesce("label", "doc").alias("label"))
@@ -137,14 +143,35 @@ def undecided(lists: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame
         "doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
     sized = stored(members.join(sizes, "doc"), "bounds")
     smallest = sized.groupBy("coordinate").agg(F.min("size").alias("smallest"))
-    able = stored(sized.join(smallest, "coordinate").filter(
-        100 * F.col("common") >= SIMILAR_PERCENT * (F.col("size") + F.greatest("common", "smallest") - F.col("common")))
-        .select("coordinate", "doc", "label"), "undecided")
-    labels = able.select("coordinate", "label").distinct()
-    split = labels.toDF("coordinate", "x").join(labels.toDF("coordinate", "y"), "coordinate").filter("x < y")
-    return (split.join(able.toDF("coordinate", "a", "x"), ["coordinate", "x"])
-            .join(able.toDF("coordinate", "b", "y"), ["coordinate", "y"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return stored(sized.join(smallest, "coordinate").filter(
+        similar(F.col("common"), F.col("size"), F.greatest("common", "smallest"))).drop("smallest"), "undecided")
+
+
+def spokes(lists: DataFrame, *centrality: Column) -> DataFrame:
+    """Pairs (a, b) of each list's members with its most central one."""
+    hub = F.max(F.struct(*centrality, F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"]
+    return lists.join(lists.groupBy("coordinate").agg(hub.alias("hub")), "coordinate").filter("doc <> hub").select(
+        F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+
+
+def across(able: DataFrame, full: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that share a list but no group.
+
+    All tests are part of the join, so only similar pairs are ever made. Of the lists that a pair
+    shares, the first one tests it.
+    """
+    posted = able.groupBy("doc").agg(F.collect_set("coordinate").alias("posted"))
+    sets = able.select("coordinate", "doc", "label", "size", "common").join(posted.join(full, "doc"), "doc")
+    x, y = sets.alias("x"), sets.alias("y")
+
+    def both(column: str) -> Column:
+        return F.array_intersect(f"x.{column}", f"y.{column}")
+
+    sizes = F.col("x.size"), F.col("y.size")
+    return x.join(y, (F.col("x.coordinate") == F.col("y.coordinate")) & (F.col("x.label") < F.col("y.label"))
+                  & similar(F.least("x.common", "y.common"), *sizes)
+                  & (F.array_min(both("posted")) == F.col("x.coordinate"))
+                  & similar(F.size(both("shingles")), *sizes)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -165,14 +192,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     full = stored(full_sets(docs, lists), "shingles")
 
-    hub = F.max(F.struct("shared", F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"]
-    spokes = lists.join(lists.groupBy("coordinate").agg(hub.alias("hub")), "coordinate").filter("doc <> hub").select(
-        F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
-    links = stored(confirmed(spokes, sets, full), "links")
+    # First by the coordinates shared with others, then, where groups remain, by all shingles.
+    links = stored(confirmed(spokes(lists, F.col("shared")), sets, full), "links")
     groups = connected_components(links)
-    more = stored(confirmed(undecided(lists, groups, full), sets, full), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    for search in (lambda able: confirmed(spokes(able, F.col("common") / F.col("size")), sets, full),
+                   lambda able: across(able, full)):
+        more = stored(search(undecided(lists, groups, full)), "more-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            groups = connected_components(links)
 
     named = sets.select("set_id", "doc").join(groups.toDF("doc", "label"), "doc", "left").select(
         "set_id", F.coalesce("label", "doc").alias("label"))
