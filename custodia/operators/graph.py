@@ -52,24 +52,24 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     ensure_checkpoint_dir(edges.sparkSession)
     given = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
     down = given.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    down, state = _checkpointed(down)
-    while True:
-        both = down.unionByName(down.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    down = down.checkpoint(eager=True)
+    while not _all_stars(down):
+        both = down.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         smallest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(smallest, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        before = state
-        down, state = _checkpointed(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct())
-        if state == before:
-            break
+        down = small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct().checkpoint(eager=True)
     roots = down.select("v").unionByName(given.filter("u = v").select("v").join(
         down.select(F.col("u").alias("v")), "v", "left_anti")).distinct()
     return down.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(
         roots.select(F.col("v").alias("node"), F.col("v").alias("label")))
 
 
-def _checkpointed(edges: DataFrame) -> tuple[DataFrame, tuple]:
-    """The edges cut from their lineage, and a fingerprint of the whole set."""
-    edges = edges.checkpoint(eager=True)
-    return edges, tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _all_stars(down: DataFrame) -> bool:
+    """Whether every node points to one other node at most, and none that is pointed to points on."""
+    ends = down.select(F.inline(F.array(
+        F.struct("u", F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("v").alias("u"), F.lit(0).alias("out"), F.lit(1).alias("in")))))
+    nodes = ends.groupBy("u").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return nodes.filter("out + in > 1").isEmpty()
