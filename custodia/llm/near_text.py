@@ -73,8 +73,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """(coordinate, doc, shared): where each document must be looked up to meet all its candidates,
-    and how many of its coordinates any other document has.
+    """(coordinate, doc, collisions): where each document must be looked up to meet all its
+    candidates, and how many coordinates collide with its own in all documents together.
 
     Coordinates are taken from the rarest to the most common. Two documents that share MATCHES
     of them share one that has fewer than MATCHES shared coordinates after it in either's order.
@@ -83,10 +83,10 @@ def postings(sets: DataFrame) -> DataFrame:
         "doc", (F.col("value").cast("long") * COORDINATES + F.col("k")).alias("coordinate"))
     shared = posted.groupBy("coordinate").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     ranked = posted.join(shared, "coordinate").groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("ranked"))
+        F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("ranked"), F.sum("n").alias("collisions"))
     prefix = F.slice("ranked", F.lit(1), F.size("ranked") - MATCHES + 1)
     return ranked.filter(F.size("ranked") >= MATCHES).select(
-        F.explode(prefix["coordinate"]).alias("coordinate"), "doc", F.size("ranked").alias("shared"))
+        F.explode(prefix["coordinate"]).alias("coordinate"), "doc", "collisions")
 
 
 def collide(a: str, b: str) -> Column:
@@ -147,9 +147,10 @@ def undecided(lists: DataFrame, groups: DataFrame, full: DataFrame) -> DataFrame
         similar(F.col("common"), F.col("size"), F.greatest("common", "smallest"))).drop("smallest"), "undecided")
 
 
-def spokes(lists: DataFrame, *centrality: Column) -> DataFrame:
-    """Pairs (a, b) of each list's members with its most central one."""
-    hub = F.max(F.struct(*centrality, F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"]
+def spokes(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each list's members with its most central one, which most coordinates of
+    other documents collide with: often the original of all copies."""
+    hub = F.max(F.struct("collisions", F.xxhash64("coordinate", "doc").alias("order"), "doc"))["doc"]
     return lists.join(lists.groupBy("coordinate").agg(hub.alias("hub")), "coordinate").filter("doc <> hub").select(
         F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
 
@@ -178,11 +179,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are linked through pairs of similar texts.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id of the group) and kept (whether the
-    document is that one). Equal sets are compared once. Each posting list is first linked to the
-    member that has most in common with others, often the original of all copies; only documents
-    that this leaves in different groups and that may still be similar are then compared with
-    each other. So a large group of copies costs one comparison for each document and list. Null, empty and wordless texts stand alone; rows that repeat a doc_id are repeated;
-    an empty table gives no rows; other columns are ignored.
+    document is that one). Equal sets are compared once. Each posting list is first linked to its
+    most central member; only documents that this leaves in different groups and that may still be
+    similar are then compared with each other. So a large group of copies costs one comparison for
+    each document and list. Null, empty and wordless texts stand alone; rows that repeat a doc_id
+    are repeated; an empty table gives no rows; other columns are ignored.
     """
     signed = stored(signatures(docs), "signatures")
     sets = stored(signed.filter("n_shingles > 0").groupBy("set_id").agg(
@@ -192,15 +193,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     full = stored(full_sets(docs, lists), "shingles")
 
-    # First by the coordinates shared with others, then, where groups remain, by all shingles.
-    links = stored(confirmed(spokes(lists, F.col("shared")), sets, full), "links")
+    links = stored(confirmed(spokes(lists), sets, full), "links")
     groups = connected_components(links)
-    for search in (lambda able: confirmed(spokes(able, F.col("common") / F.col("size")), sets, full),
-                   lambda able: across(able, full)):
-        more = stored(search(undecided(lists, groups, full)), "more-links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+    more = stored(across(undecided(lists, groups, full), full), "more-links")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     named = sets.select("set_id", "doc").join(groups.toDF("doc", "label"), "doc", "left").select(
         "set_id", F.coalesce("label", "doc").alias("label"))
