@@ -9,6 +9,7 @@ the offending spans and the score of the document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,14 +111,13 @@ def marginals(emission: np.ndarray, chain: float, first: np.ndarray) -> tuple[np
     return odds / (1 + odds), here * there * bonus / (1 + here + there + here * there * bonus)
 
 
-def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
-    """Which words of the toxic texts are toxic: those with a feature that is toxic beyond chance, or
-    one from the smallest set, chosen greedily, that explains the other toxic texts."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(tokens.first))
-    width = tokens.features.shape[1]
-    names, number = np.unique(tokens.features, return_inverse=True)
-    pairs = np.unique(np.repeat(text, width) * len(names) + number.ravel())
-    pair_text, pair_feature = pairs // max(1, len(names)), pairs % max(1, len(names))
+def toxic_features(column: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Features that mark the toxic words of the toxic texts: those that are toxic beyond chance, and
+    the smallest set, chosen greedily, that explains the other toxic texts."""
+    own = [np.unique(tokens.features[a:b]) for part in slices(column) for tokens in [tokenize(part)]
+           for a, b in zip(tokens.first[:-1], tokens.first[1:], strict=True)]
+    pair_text = np.repeat(np.arange(len(own), dtype=np.int32), [len(x) for x in own])
+    names, pair_feature = np.unique(np.concatenate(own or [np.zeros(0, np.uint64)]), return_inverse=True)
     n_toxic, n_clean = max(1, toxic.sum()), max(1, (~toxic).sum())
     count = [np.bincount(pair_feature[toxic[pair_text] == t], minlength=len(names)) for t in (False, True)]
     share = count[1] / n_toxic / np.maximum(1e-12, count[1] / n_toxic + count[0] / n_clean)
@@ -140,7 +140,15 @@ def label_tokens(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
         chosen[best] = True
         left = ~np.isin(pair_text, pair_text[pair_feature == best])
         pair_text, pair_feature = pair_text[left], pair_feature[left]
-    return chosen[number.reshape(-1, width)].any(axis=1) & toxic[text]
+    return names[chosen]
+
+
+def tagged(column: pa.Array, toxic: np.ndarray, marks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each slice of the texts: the features of its words, their texts, and whether they are toxic."""
+    for part in slices(column):
+        tokens = tokenize(part)
+        text = np.repeat(np.arange(part.first, part.first + len(part)), np.diff(tokens.first))
+        yield tokens.features, text, np.isin(tokens.features, marks).any(axis=1) & toxic[text]
 
 
 def without_copies(column: pa.Array) -> np.ndarray:
@@ -160,28 +168,32 @@ def without_copies(column: pa.Array) -> np.ndarray:
 
 
 def fit_field(column: pa.Array, toxic: np.ndarray) -> Field:
-    """Fit the field to labelled texts by gradient ascent on the likelihood of their tags."""
+    """Fit the field to labelled texts by gradient ascent on the likelihood of their tags.
+
+    Texts are read slice by slice, so memory holds the words of one slice and not those of all texts.
+    """
     kept = without_copies(column)
     column, toxic = column.take(pa.array(kept)), toxic[kept]
-    parts = [tokenize(part) for part in slices(column)]
-    firsts = np.cumsum([0, *(p.first[-1] for p in parts)])
-    tokens = Tokens(*(np.concatenate([getattr(p, f) for p in parts] or [[]]) for f in ("start", "end")),
-                    np.concatenate([p.features for p in parts] or [np.zeros((0, 1 + len(PREFIXES)), np.uint64)]),
-                    np.concatenate([[0], *(p.first[1:] + f for p, f in zip(parts, firsts, strict=False))]).astype(np.int64))
-    tags = label_tokens(tokens, toxic)
-    features = np.unique(tokens.features[tags])
-    features = features[features != 0]
+    marks = toxic_features(column, toxic)
+    n_words, found = 0, [np.zeros(1, np.uint64)]
+    for own, _, tags in tagged(column, toxic, marks):
+        n_words += len(tags)
+        found.append(np.unique(own[tags]))
+    features = np.unique(np.concatenate(found))[1:]  # without 0, which stands for no feature
     # No word without a known feature is tagged, so the likeliest bias follows from their number.
-    field = Field(features, np.zeros(len(features)), -float(np.log(2 * len(tags) + 2)), 0.0)
+    field = Field(features, np.zeros(len(features)), -float(np.log(2 * n_words + 2)), 0.0)
     if not len(features):
         return field
-    at = np.minimum(np.searchsorted(features, tokens.features), len(features) - 1)
-    known = features[at] == tokens.features
     # Only words with a known feature and their neighbours move the weights.
-    text = np.repeat(np.arange(len(toxic)), np.diff(tokens.first))
-    near = known.any(axis=1)
-    near = near | np.append(near[1:], False) | np.append(False, near[:-1])
-    place, text, at, known, tags = np.flatnonzero(near), text[near], at[near], known[near], tags[near]
+    moving, before = [], 0
+    for own, text, tags in tagged(column, toxic, marks):
+        at = np.minimum(np.searchsorted(features, own), len(features) - 1)
+        known = features[at] == own
+        near = known.any(axis=1)
+        near = (near | np.append(near[1:], False) | np.append(False, near[:-1])[:len(near)])
+        moving.append((before + np.flatnonzero(near), text[near], at[near], known[near], tags[near]))
+        before += len(near)
+    place, text, at, known, tags = (np.concatenate(x) for x in zip(*moving, strict=True))
     breaks = np.flatnonzero((np.diff(place) > 1) | (np.diff(text) > 0)) + 1
     first = np.concatenate(([0], breaks, [len(place)]))
     both = tags[:-1] & tags[1:]
