@@ -116,34 +116,41 @@ def security_versions_checked(t: Tables) -> DataFrame:
 
 # ---- writers --------------------------------------------------------------------------------
 
-def _merge_publish(spark, table_root: str, changes: DataFrame, keys, **layout) -> DataFrame:
+def _merge_publish(spark, table_root: str, changes: DataFrame, keys, order, **layout) -> DataFrame:
     previous = read_published(spark, table_root)
-    merged = upsert(previous, changes, keys)
+    merged = upsert(previous, changes, keys, order)
     return publish(merged, table_root, **layout)
 
 
+def _set_aside(spark, root: str, table: str, bad: DataFrame) -> None:
+    """Add unusable rows to the table's quarantine, each distinct row once however often it is loaded."""
+    path = f"{root}/quarantine/{table}"
+    previous = read_published(spark, path)
+    publish((bad if previous is None else previous.unionByName(bad)).distinct(), path)
+
+
 def load_accounts(t: Tables, root: str) -> DataFrame:
     clean, bad = accounts_clean(t)
-    bad.write.mode("append").parquet(f"{root}/quarantine/accounts")
+    _set_aside(t.spark, root, "accounts", bad)
     return _merge_publish(t.spark, f"{root}/accounts", clean, ["account_id", "location_code"],
-                          sort_within=["account_id"])
+                          ["updated_at", "as_of_date"], sort_within=["account_id"])
 
 
 def load_holdings(t: Tables, root: str) -> DataFrame:
     """Clean holdings laid out in owner-account buckets, sorted by owner within each file."""
     clean, bad = holdings_clean(t)
-    bad.write.mode("append").parquet(f"{root}/quarantine/holdings")
+    _set_aside(t.spark, root, "holdings", bad)
     clean = clean.withColumn("owner_bucket", F.pmod(F.xxhash64("owner_account_id"), F.lit(ACCOUNT_LOOKUP_BUCKETS)))
-    return _merge_publish(t.spark, f"{root}/holdings", clean, ["position_id"], partition_by=["owner_bucket"],
+    return _merge_publish(t.spark, f"{root}/holdings", clean, ["position_id"], ["loaded_at", "quantity"],
+                          partition_by=["owner_bucket"],
                           sort_within=["owner_account_id", "position_id"])
 
 
 def load_task_activity(t: Tables, root: str) -> DataFrame:
     clean, bad = task_activity_clean(t)
-    bad.write.mode("append").parquet(f"{root}/quarantine/task_activity")
-    spark = t.spark
-    previous = read_published(spark, f"{root}/task_activity")
-    merged = upsert(previous, clean, ["activity_id"]).repartitionByRange("task_id")
+    _set_aside(t.spark, root, "task_activity", bad)
+    previous = read_published(t.spark, f"{root}/task_activity")
+    merged = upsert(previous, clean, ["activity_id"], ["occurred_at", "text"]).repartitionByRange("task_id")
     return publish(merged, f"{root}/task_activity", sort_within=["task_id", "occurred_at"])
 
 
@@ -156,10 +163,10 @@ def load_security_prices(t: Tables, root: str) -> DataFrame:
 
 def load_sponsor_txns(t: Tables, root: str) -> DataFrame:
     clean, bad, corrections = sponsor_txns_clean(t)
-    bad.write.mode("append").parquet(f"{root}/quarantine/sponsor_txns")
+    _set_aside(t.spark, root, "sponsor_txns", bad)
     month = F.date_format("activity_date", "yyyy-MM")
     out = _merge_publish(t.spark, f"{root}/sponsor_txns", clean.withColumn("activity_month", month), ["txn_id"],
-                         partition_by=["activity_month"], sort_within=["txn_id"])
+                         ["loaded_at", "amount"], partition_by=["activity_month"], sort_within=["txn_id"])
     previous = read_published(t.spark, f"{root}/txn_corrections")
     merged = corrections if previous is None else previous.unionByName(corrections).distinct()
     publish(merged, f"{root}/txn_corrections")
@@ -176,5 +183,6 @@ def load_security_versions(t: Tables, root: str) -> DataFrame:
 
 def load_review_tasks(t: Tables, root: str) -> DataFrame:
     clean, bad = review_tasks_clean(t)
-    bad.write.mode("append").parquet(f"{root}/quarantine/review_tasks")
-    return _merge_publish(t.spark, f"{root}/review_tasks", clean, ["task_id"], sort_within=["task_id"])
+    _set_aside(t.spark, root, "review_tasks", bad)
+    return _merge_publish(t.spark, f"{root}/review_tasks", clean, ["task_id"], ["updated_at", "status"],
+                          sort_within=["task_id"])

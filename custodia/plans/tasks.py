@@ -401,41 +401,50 @@ def _stamp_run(t: Tables, root: str, list_name: str, tenant: int, started) -> No
     log.coalesce(1).write.mode("append").parquet(f"{root}/task_lists/run_log")
 
 
-def _replace_tenant(t: Tables, table_root: str, tenant: int, rows: DataFrame) -> DataFrame:
-    """Publish the list with this tenant's rows replaced and other tenants' rows kept."""
-    from custodia.sinks.tables import publish, read_published
+def _tenant_replaced(t: Tables, table_root: str, tenant: int, rows: DataFrame) -> DataFrame:
+    """The published list with this tenant's rows replaced and other tenants' rows kept."""
+    from custodia.sinks.tables import read_published
 
     previous = read_published(t.spark, table_root)
     merged = rows if previous is None else previous.filter(F.col("tenant_id") != tenant).unionByName(
         rows.select(*previous.columns))
-    return publish(merged.repartitionByRange("task_id"), table_root, sort_within=["task_id"])
+    return merged.repartitionByRange("task_id")
 
 
 def publish_open_list(t: Tables, tenant: int, root: str) -> DataFrame:
-    """Build the open list of a tenant and publish it with its side tables; returns that tenant's rows."""
+    """Build the open list of a tenant and publish it with its side tables; returns that tenant's rows.
+
+    All tables are written before readers are switched to any of them, the list last.
+    """
     import datetime as _dt
 
-    from custodia.sinks.tables import publish
+    from custodia.sinks.tables import read_published, switch_readers, write_version
 
     check_tenant(tenant)
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    lists = f"{root}/task_lists"
     rows = numbered(open_task_rows(t, tenant), OPEN_LIST_SCHEMA)
-    table = _replace_tenant(t, f"{root}/task_lists/open", tenant, rows)
+    tables = {"open": _tenant_replaced(t, f"{lists}/open", tenant, rows)}
     if tenant == 1:
-        publish(shared_rep_expansion_frame(t), f"{root}/task_lists/shared_reps")
-        publish(communication_sync_frame(t), f"{root}/task_lists/communication_status")
+        tables = {"shared_reps": shared_rep_expansion_frame(t), "communication_status": communication_sync_frame(t)} | tables
+    versions = {name: write_version(df, f"{lists}/{name}", sort_within=["task_id"]) for name, df in tables.items()}
+    for name, version in versions.items():
+        switch_readers(t.spark, f"{lists}/{name}", version, tables[name].schema)
     _stamp_run(t, root, "open", tenant, started)
-    return table.filter(F.col("tenant_id") == tenant)
+    return read_published(t.spark, f"{lists}/open").filter(F.col("tenant_id") == tenant)
 
 
 def publish_completed_list(t: Tables, tenant: int, root: str, before=None) -> DataFrame:
     """Build the completed list of a tenant (as of ``before`` when given) and publish it."""
     import datetime as _dt
 
+    from custodia.sinks.tables import publish
+
     check_tenant(tenant)
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = numbered(completed_task_rows(t, tenant, before), COMPLETED_LIST_SCHEMA)
-    table = _replace_tenant(t, f"{root}/task_lists/completed", tenant, rows)
+    table_root = f"{root}/task_lists/completed"
+    table = publish(_tenant_replaced(t, table_root, tenant, rows), table_root, sort_within=["task_id"])
     _stamp_run(t, root, "completed", tenant, started)
     return table.filter(F.col("tenant_id") == tenant)
 

@@ -74,12 +74,14 @@ def superseding_keys(t: Tables, synthetic: bool) -> DataFrame:
 
 def _sponsor_rows(t: Tables, synthetic: bool) -> DataFrame:
     """Sponsor rows of one kind with a known code that no correction supersedes."""
-    s = sponsor_txns_distinct(t).filter(F.col("synthetic") == F.lit(synthetic))
+    # Copies agree in every column, so the scan can filter before they are removed.
+    s = t["sponsor_txns"].filter(F.col("synthetic") == F.lit(synthetic)).dropDuplicates(["txn_id"])
     s = s.join(F.broadcast(txn_code_set(t)), norm(s["txn_code"]) == F.col("_code"), "left_semi")
     return s.join(superseding_keys(t, synthetic), txn_key_of() == F.col("_sk"), "left_anti")
 
 
-def transactions_corrected_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
+def transactions_corrected_frame(t: Tables, start=INCEPTION_DATE, *more: Column) -> DataFrame:
+    """Corrections of external accounts from ``start`` on; ``more`` adds columns of the correction."""
     start = parse_date(start)
     c = t["txn_corrections"].distinct().filter(norm("data_source").isin(*LEDGER_SOURCES))
     rows = _in_scope(c, ledger_scope(t), start, F.col("activity_date"))
@@ -89,7 +91,7 @@ def transactions_corrected_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
         F.coalesce(F.col("security_id"), F.lit(-1).cast("bigint")).alias("security_id"), "quantity",
         F.coalesce(F.col("amount"), F.lit(0).cast("decimal(19,4)")).alias("amount"),
         (F.col("ext_flow_amt") * neg).cast("decimal(19,4)").alias("ext_flow_amt"),
-        (F.col("int_flow_amt") * neg).cast("decimal(19,4)").alias("int_flow_amt"))
+        (F.col("int_flow_amt") * neg).cast("decimal(19,4)").alias("int_flow_amt"), *more)
 
 
 def transactions_natural_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
@@ -231,18 +233,23 @@ def transfer_classification_frame(t: Tables) -> DataFrame:
 # ---- ledger ---------------------------------------------------------------------------------
 
 def account_transactions_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
-    """Bag union of the corrected ('AIFF'), natural ('AI') and synthetic ('AIS') rows, with transfer columns."""
+    """Bag union of the corrected ('AIFF'), natural ('AI') and synthetic ('AIS') rows, with transfer columns.
+
+    Besides the ledger's columns: ``kind`` (correction or sponsor), and the normalised
+    ``flow_code`` and ``flow_source`` of each correction, as corrections can share a key.
+    """
     start = parse_date(start)
     cols = ["account_id", "location_code", "txn_key", "data_source", "activity_as_of_date", "quantity", "amount"]
-    corrected = transactions_corrected_frame(t, start).select(F.lit("AIFF").alias("trans_source"), *cols,
-                                                              F.lit("correction").alias("kind"))
+    corrected = transactions_corrected_frame(
+        t, start, norm("txn_code").alias("flow_code"), norm("txn_source").alias("flow_source")).select(
+        F.lit("AIFF").alias("trans_source"), *cols, F.lit("correction").alias("kind"), "flow_code", "flow_source")
     natural = transactions_natural_frame(t, start).select(F.lit("AI").alias("trans_source"), *cols,
                                                           F.lit("sponsor").alias("kind"))
     synthetic = transactions_synthetic_frame(t, start).select(
         F.lit("AIS").alias("trans_source"), *cols[:-1], F.col("amount").cast("decimal(19,4)").alias("amount"),
         F.lit("sponsor").alias("kind"))
-    ledger = corrected.unionByName(natural).unionByName(synthetic)
-    return with_transfers(ledger, t).select(*LEDGER_COLUMNS, "kind")
+    ledger = corrected.unionByName(natural.unionByName(synthetic), allowMissingColumns=True)
+    return with_transfers(ledger, t).select(*LEDGER_COLUMNS, "kind", "flow_code", "flow_source")
 
 
 def dropped_unknown_codes(t: Tables) -> DataFrame:
@@ -256,7 +263,7 @@ def dropped_unknown_codes(t: Tables) -> DataFrame:
 def flow_flags(t: Tables, flow_source: str = DEFAULT_FLOW_SOURCE) -> DataFrame:
     """Flow-mapping values of every sponsor transaction and correction (several matches repeat the row)."""
     fs = flow_source.rstrip().upper()
-    m = t["txn_codes"].filter(norm("code_type") == "FLOW")
+    m = t["txn_codes"].distinct().filter(norm("code_type") == "FLOW")
     flags = ["fee_flag", "dividend_flag", "flow_flag", "trade_flag"]
     mapping = m.select(norm("code").alias("_m_code"), norm("source").alias("_m_source"),
                        F.col("code").alias("_m_code_raw"), F.col("description").alias("_m_desc"),
@@ -309,13 +316,14 @@ def transaction_descriptions_frame(t: Tables, flow_source: str = DEFAULT_FLOW_SO
     s = (s.join(by_cusip, norm(s["cusip"]) == F.col("_cusip"), "left")
          .join(F.broadcast(txn_desc), norm(s["txn_code"]) == F.col("_code"), "left")
          .groupBy(txn_key_of().alias("txn_key"))
-         .agg(F.max(F.coalesce("_sec_desc", "_code_desc", F.lit(""))).alias("description"))
+         .agg(F.coalesce(F.max("_sec_desc"), F.max("_code_desc"), F.lit("")).alias("description"))
          .withColumn("kind", F.lit("sponsor")))
     c = t["txn_corrections"].select("txn_key", "security_id", "txn_code", "description_override").distinct()
     c = (c.join(by_id, c["security_id"] == F.col("_sid"), "left")
          .join(F.broadcast(flow_desc), norm(c["txn_code"]) == F.col("_code"), "left")
          .groupBy("txn_key")
-         .agg(F.max(F.coalesce("description_override", "_sec_desc", "_code_desc", F.lit(""))).alias("description"))
+         .agg(F.coalesce(F.max("description_override"), F.max("_sec_desc"), F.max("_code_desc"), F.lit(""))
+              .alias("description"))
          .withColumn("kind", F.lit("correction")))
     return s.unionByName(c).select("txn_key", "kind", "description")
 
@@ -332,8 +340,14 @@ def unknown_txn_codes_frame(t: Tables) -> DataFrame:
 def monthly_account_flows_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
     """Monthly ledger totals per account: all amounts, flow amounts, row and transfer counts."""
     ledger = account_transactions_frame(t, start)
-    flags = flow_flags(t).groupBy("txn_key", "kind").agg(F.max("flow_flag").alias("_flow"))
-    j = ledger.join(flags, ["txn_key", "kind"], "left")
+    flags = flow_flags(t).filter(F.col("kind") == "sponsor").groupBy("txn_key", "kind").agg(
+        F.max("flow_flag").alias("_sponsor_flow"))
+    codes = t["txn_codes"].filter((norm("code_type") == "FLOW") & (norm("source") == DEFAULT_FLOW_SOURCE)).groupBy(
+        norm("code").alias("flow_code"), norm("source").alias("flow_source")).agg(
+        F.max("flow_flag").alias("_correction_flow"))
+    j = ledger.join(flags, ["txn_key", "kind"], "left").join(
+        F.broadcast(codes), ["flow_code", "flow_source"], "left").withColumn(
+        "_flow", F.coalesce("_correction_flow", "_sponsor_flow"))
     month = F.to_date(F.date_trunc("month", F.col("activity_as_of_date")))
     return (j.groupBy("account_id", "location_code", month.alias("month"))
             .agg(F.sum("amount").cast("decimal(38,4)").alias("amount"),

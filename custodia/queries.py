@@ -460,8 +460,11 @@ def auto_approval(spark: SparkSession, folder):
     return tasks.auto_approval_frame(_t(spark, folder))
 
 
-def communication_sync(spark: SparkSession, folder):
-    return tasks.communication_sync_frame(_t(spark, folder))
+def communication_sync(spark: SparkSession, folder, out: str | None = None):
+    """Write the statuses of auto-approved tasks' communications and return them as written."""
+    from custodia.sinks.tables import materialize
+
+    return materialize(tasks.communication_sync_frame(_t(spark, folder)), "communication_status", root=_root(spark, out))
 
 
 def new_account_patch(spark: SparkSession, folder):

@@ -1,17 +1,21 @@
 """Writing job results.
 
-Published tables are versioned folders plus a small pointer file. A new version is written
-completely before the pointer moves, so readers see the old table until the write succeeds
-and a failed write leaves nothing visible. Paths may be any Hadoop file system URI.
+Published tables are versioned folders plus small numbered pointer files, of which readers take
+the highest. A new version is written completely before its pointer appears, so readers see the
+old table until the write succeeds and a failed write leaves nothing visible. Paths may be any
+Hadoop file system URI.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from custodia.operators.relational import one_per_key
 from custodia.session import ensure_checkpoint_dir
 
 POINTER = "_CURRENT"
@@ -62,45 +66,66 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = (), root
     """Write ``df`` to a fresh folder and return the table read back from it."""
     spark = df.sparkSession
     path = write_parquet(df, fresh_path(spark, name, root), partition_by, sort_within=sort_within)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
+def _pointers(spark: SparkSession, table_root: str) -> list[str]:
+    """The pointer files of a table, newest last. Their numbers have a fixed width."""
+    fs, pattern = _fs(spark, f"{table_root.rstrip('/')}/{POINTER}-*")
+    return sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
+
+
+def _published(spark: SparkSession, table_root: str) -> list[str] | None:
+    """Folder and schema of the published version."""
+    pointers = _pointers(spark, table_root)
+    if not pointers:
         return None
+    fs, jpath = _fs(spark, pointers[-1])
     stream = fs.open(jpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line.strip() if line else None
+        return [reader.readLine(), reader.readLine()]
     finally:
         stream.close()
 
 
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+def switch_readers(spark: SparkSession, table_root: str, version: str, schema: StructType) -> None:
+    """Make a completely written version the published one.
+
+    The pointer is written under another name and then renamed to the next number. Earlier
+    pointers stay, so at any moment readers find a whole one.
+    """
+    root = table_root.rstrip("/")
+    pointers = _pointers(spark, root)
+    number = int(pointers[-1].rsplit("-", 1)[1]) + 1 if pointers else 1
+    fs, written = _fs(spark, f"{root}/_next-{uuid.uuid4().hex}")
+    out = fs.create(written, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(f"{version}\n{schema.json()}\n".encode()))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    if not fs.rename(tmp, jpath):
-        raise IOError(f"could not move pointer into place at {path}")
+    _, pointer = _fs(spark, f"{root}/{POINTER}-{number:012d}")
+    if fs.exists(pointer) or not fs.rename(written, pointer):
+        raise OSError(f"another version of {root} was published meanwhile")
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
     """Folder of the published version of a table, or None before the first publish."""
-    return _read_text(spark, f"{table_root.rstrip('/')}/{POINTER}")
+    found = _published(spark, table_root)
+    return found[0] if found else None
 
 
 def read_published(spark: SparkSession, table_root: str) -> DataFrame | None:
-    version = current_version(spark, table_root)
-    return spark.read.parquet(version) if version else None
+    found = _published(spark, table_root)
+    return spark.read.schema(StructType.fromJson(json.loads(found[1]))).parquet(found[0]) if found else None
+
+
+def write_version(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
+                  sort_within: Sequence[str] = ()) -> str:
+    """Write a new version of a table that readers don't see yet; returns its folder."""
+    return write_parquet(df, f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex[:16]}", partition_by,
+                         sort_within=sort_within)
 
 
 def publish(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
@@ -110,21 +135,21 @@ def publish(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
     Any error while computing or writing raises before the pointer moves, so the previous
     version stays the readable one.
     """
-    spark = df.sparkSession
-    root = table_root.rstrip("/")
-    version = f"{root}/v-{uuid.uuid4().hex[:16]}"
-    write_parquet(df, version, partition_by, sort_within=sort_within)
-    _write_text_atomic(spark, f"{root}/{POINTER}", version)
-    return spark.read.parquet(version)
+    version = write_version(df, table_root, partition_by, sort_within)
+    switch_readers(df.sparkSession, table_root, version, df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
-def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Rows of ``current`` whose key is absent from ``changes``, plus all ``changes`` rows.
 
-    Re-running with the same changes gives the same table, so an interrupted upsert can
-    simply be repeated.
+    With ``order``, the greatest row of each key in that order wins, old or new, so replaying
+    an older load never replaces a newer row. Re-running with the same changes gives the same
+    table, so an interrupted upsert can simply be repeated.
     """
     if current is None:
         return changes
+    if order:
+        return one_per_key(current.unionByName(changes.select(*current.columns)), list(keys), list(order))
     kept = current.join(changes.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(changes.select(*current.columns))
