@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.llm.words import RollingHash, slices, windows
-from custodia.llm.work import texts
+from custodia.llm.work import stored, text_ids, texts, with_texts
 
 # Labelled documents of each class that the field is fitted on, drawn by hash, and their largest
 # size. Fitting happens on Spark's driver and these bound its memory.
@@ -212,11 +212,13 @@ def fit_field(column: pa.Array, toxic: np.ndarray) -> Field:
 
 def learn(docs: DataFrame, labels: DataFrame) -> Field:
     """Fit on labelled documents. ``labels`` has doc_id and toxic (1: toxic, 0: clean, null: unknown)."""
-    known = texts(docs).filter(F.octet_length("text").between(1, TRAIN_BYTES)).join(
+    known = stored(text_ids(docs).filter(F.col("n_bytes").between(1, TRAIN_BYTES)).join(
         labels.select("doc_id", F.col("toxic").alias("label")).filter("label IN (0, 1)"), "doc_id")
-    drawn = [known.filter(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(TRAIN_DOCUMENTS)
-             .select("text", "label").toArrow() for k in (0, 1)]
-    rows = pa.concat_tables(drawn).combine_chunks()
+        .select("doc_id", "version", "label", F.xxhash64("doc_id").alias("draw")).distinct(), "labelled")
+    clean, toxic = (known.filter(F.col("label") == k).orderBy("draw", "doc_id", "version").limit(TRAIN_DOCUMENTS)
+                    for k in (0, 1))
+    rows = with_texts(docs, clean.unionByName(toxic)).toArrow().sort_by(
+        [(c, "ascending") for c in ("label", "draw", "doc_id", "version")]).combine_chunks()
     text = rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string())
     return fit_field(text, rows.column("label").to_numpy() == 1)
 

@@ -29,3 +29,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame, *keep: str) -> DataFrame:
     """``doc_id`` and ``text`` (null: empty), plus the columns named, and nothing else."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *keep)
+
+
+def text_ids(docs: DataFrame) -> DataFrame:
+    """doc_id, version (hash of the text) and n_bytes of every document: enough to draw some of
+    them without moving texts."""
+    return texts(docs).select("doc_id", F.xxhash64("text").alias("version"), F.octet_length("text").alias("n_bytes"))
+
+
+def with_texts(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Add ``text`` to rows drawn from ``text_ids``. They are broadcast, so their number must have a
+    bound. Repeated rows of ``docs`` count once."""
+    return texts(docs).withColumn("version", F.xxhash64("text")).join(
+        F.broadcast(drawn), ["doc_id", "version"]).dropDuplicates(drawn.columns)
