@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from custodia.llm.quality import repeated_runs
 from custodia.llm.words import RollingHash, slices
-from custodia.llm.work import stored, texts
+from custodia.llm.work import stored, text_ids, texts, with_texts
 
 # Labelled documents that the classifier is fitted on, drawn by hash. Only their features, 258
 # numbers each, are collected.
@@ -82,9 +82,11 @@ def learn_domains(docs: DataFrame, labels: DataFrame) -> Domains:
             yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(x.tolist(), pa.list_(pa.float64()))],
                                              ["domain", "x"])
 
-    rows = (texts(docs).join(labels.select("doc_id", "domain").dropna(), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(TRAIN_DOCUMENTS).select("text", "domain")
-            .mapInArrow(describe, "domain string, x array<double>").toArrow())
+    drawn = text_ids(docs).join(labels.select("doc_id", "domain").dropna(), "doc_id").select(
+        "doc_id", "version", "domain").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "version", "domain").limit(
+        TRAIN_DOCUMENTS)
+    rows = with_texts(docs, drawn).select("text", "domain").mapInArrow(
+        describe, "domain string, x array<double>").toArrow()
     if not len(rows):
         raise ValueError("no labelled document to learn the domains from")
     return fit_domains(np.array(rows.column("x").to_pylist()), rows.column("domain").to_pylist())
