@@ -192,8 +192,10 @@ def spans_of_mixed_names(docs: DataFrame, kinds: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """doc_id and span (start, stop) of repeated strings; spans may overlap."""
     sampled = stored(samples(docs), "suffixes")
-    named = sampled.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed")).filter("n > 1")
+    # Tables of names are written before they are joined: Spark splits a frequent name over several
+    # tasks only if the join's inputs aren't aggregated in the same stage.
+    named = stored(sampled.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("around") != F.max("around")).alias("mixed")).filter("n > 1"), "names")
     repeated = stored(sampled.join(named.select("name", "mixed"), "name"), "repeated-suffixes")
     kinds = stored(repeated.groupBy("name", "around").agg(
         F.count(F.lit(1)).alias("n"), F.max("mixed").alias("mixed"),
@@ -202,8 +204,8 @@ def repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
         "doc_id", F.struct((F.col("at") - F.col("far")).alias("start"),
                            (F.col("at") - F.col("near") + LENGTH).alias("stop")).alias("span"))
     mixed = kinds.filter("mixed").select("name", "first.*", (F.col("n") == 1).alias("once"))
-    crowded = mixed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > group_rows).select(
-        "name", F.lit(True).alias("split"))
+    crowded = stored(mixed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > group_rows).select(
+        "name", F.lit(True).alias("split")), "crowded-names")
     mixed = mixed.join(crowded, "name", "left").withColumn("split", F.coalesce("split", F.lit(False)))
     return whole.unionByName(spans_of_mixed_names(docs, mixed))
 
