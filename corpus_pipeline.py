@@ -24,8 +24,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.score(docs, field, *COLUMNS[1:]).filter("score < 0.5").select(COLUMNS)
 
 
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """The row with the longest text of each doc_id; the greatest text settles ties.
+
+    Only the rows of repeated ids are shuffled.
+    """
+    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"),
+                      "repeated-ids")
+    longest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.max(F.struct(F.char_length("text").alias("length"), *COLUMNS[1:])).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").select(COLUMNS).unionByName(
+        stored(longest.select("doc_id", *(f"row.{c}" for c in COLUMNS[1:])), "longest-rows"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones."""
+    """One document of each group of similar ones, as a single row."""
+    docs = one_row_per_document(docs)
     kept = near_text.near_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
 
