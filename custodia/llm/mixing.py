@@ -25,7 +25,7 @@ TRAIN_DOCUMENTS = 10_000
 STEPS, DECAY = 400, 1e-5
 CLOSE = 1e-4  # of the total tokens: how near the totals must come to their targets
 ROUNDS = 50  # between tests whether the totals still move
-WHOLE = 0.05  # rates this near a whole number are taken as that number
+UNTOUCHED = 0.05  # thinning keeps documents whose rate is this near 1
 
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,20 +156,19 @@ def mixture(docs: DataFrame, domains: Domains, weights: dict[str, float], budget
     members = stored(memberships(docs, domains), "memberships")
     wanted = np.array([weights.get(name, 0.0) for name in domains.names])
     total = totals(members, F.lit(1.0), len(wanted)).sum() if budget is None else budget
-    return with_copies(members, fit_rates(members, wanted / wanted.sum() * total))
+    return with_copies(members.withColumn("rate", fit_rates(members, wanted / wanted.sum() * total)))
 
 
-def with_copies(members: DataFrame, rate: Column) -> DataFrame:
-    near = F.round("rate")
-    settled = F.when(F.abs(F.col("rate") - near) <= WHOLE, near).otherwise(F.col("rate"))
+def with_copies(rated: DataFrame) -> DataFrame:
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    return members.withColumn("rate", rate).withColumn("copies", F.floor(settled + chance).cast("int"))
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def thinned(docs: DataFrame, domains: Domains, shares: dict[str, float]) -> DataFrame:
     """Keep about the given share of each domain's expected tokens, and all of the other domains'.
 
-    Returns the rows of ``docs``, each as often as its rate says.
+    Returns the rows of ``docs``, each as often as its rate says. Rates near 1 count as 1, so that
+    documents of the other domains aren't dropped for a trace of a thinned one.
     """
     members = stored(memberships(docs, domains), "memberships")
     share = np.array([shares.get(name, 1.0) for name in domains.names])
@@ -177,6 +176,8 @@ def thinned(docs: DataFrame, domains: Domains, shares: dict[str, float]) -> Data
     copies = "copies"
     while copies in docs.columns:
         copies += "_"
-    used = with_copies(members, fit_rates(members, present * share)).groupBy("doc_id").agg(F.max("copies").alias(copies))
+    rated = members.withColumn("rate", fit_rates(members, present * share)).withColumn(
+        "rate", F.when(F.abs(F.col("rate") - 1) <= UNTOUCHED, 1.0).otherwise(F.col("rate")))
+    used = with_copies(rated).groupBy("doc_id").agg(F.max("copies").alias(copies))
     return docs.join(used.filter(F.col(copies) > 0), "doc_id").withColumn(
         copies, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)

@@ -87,6 +87,19 @@ def test_mixture_meets_its_targets(spark, make_docs):
     assert 0.3 * len(junk) < sum(kept[k] for k in junk) < 0.7 * len(junk)
 
 
+def test_copies_meet_small_targets_and_targets_near_the_present_share(spark, make_docs):
+    r = random.Random(10)
+    letters = {"x": "abcde", "y": "vwxyz", "junk": "#$%!"}
+    domain = {i: "junk" if i % 10 < 4 else "y" if i % 10 == 4 else "x" for i in range(3000)}
+    table = make_docs({i: " ".join(invented(r, letters[d], r.randrange(20, 40))) for i, d in domain.items()})
+    labels = spark.createDataFrame([(k, v) for k, v in domain.items() if k % 3 == 0], "doc_id long, domain string")
+    domains = mixing.learn_domains(table, labels)
+    weights = {"x": 0.52, "y": 0.46, "junk": 0.02}
+    rows = mixing.mixture(table, domains, weights).collect()
+    used = sum(x.copies * x.n_tokens * np.array(x.posteriors) for x in rows)
+    assert np.allclose(used / sum(x.n_tokens for x in rows), [weights[n] for n in domains.names], atol=0.01)
+
+
 def test_pipeline_packs_what_every_stage_keeps(spark, small_dir):
     import corpus_pipeline
 
