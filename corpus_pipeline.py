@@ -16,6 +16,7 @@ from custodia.llm.work import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 JUNK_KEPT = 0.5  # of the tokens of low-quality text
+PASSAGE_WORDS = 51  # a passage of so many words may not occur twice
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +46,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long passages that occur elsewhere too."""
-    cut = suffixes.remove_repeats(docs, "lang", "source", decode=True)
+    """Documents without the passages of over 50 words that occur elsewhere too.
+
+    Long repeated strings of fewer words go as well: some scripts put no space between words.
+    """
+    cut = suffixes.remove_repeats(docs, "lang", "source", decode=True, words=PASSAGE_WORDS)
     return cut.select("doc_id", F.col("kept").alias("text"), "lang", "source",
                       F.char_length("kept").cast("long").alias("n_chars"))
 

@@ -4,9 +4,9 @@ A byte is removed if a string of LENGTH bytes around it starts anywhere else as
 those strings, suffixes are sorted as in induced suffix sorting, outside memory:
 
 1. Sample. Each string of LENGTH bytes picks one suffix that starts in its first half: the one
-   whose first GRAM bytes hash lowest. Equal strings pick the same one, at the same distance.
-   A sampled suffix is named by those bytes. Names that occur once are dropped with all strings
-   that picked them, which is most of a corpus.
+   whose first bytes, just over half of LENGTH, hash lowest. Equal strings pick the same one, at
+   the same distance. A sampled suffix is named by those bytes. Names that occur once are dropped
+   with all strings that picked them, which is most of a corpus.
 2. Sort. Where a name has different surroundings, one suffix of each kind goes through Spark's
    sort, which spills to disk, and comes back with the length of the prefix that it shares with
    the one before it.
@@ -14,6 +14,9 @@ those strings, suffixes are sorted as in induced suffix sorting, outside memory:
    1, 2, 3 ... bytes before them: they are dealt by the byte in front, and keep their order. The
    shared prefix of two of them is the shortest one between them. A string repeats if it shares
    LENGTH bytes with a neighbour.
+
+Runs of words are sampled in the same way, with words in place of bytes. They are few enough for
+those around a name with different surroundings to be compared one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -30,7 +33,6 @@ from custodia.llm.work import stored, texts
 
 LENGTH = 400
 REACH = LENGTH // 2  # starts that share a sample lie less than this before it
-GRAM = LENGTH - REACH + 1
 # Suffixes of one name that a task sorts together. Larger groups are split by their strings.
 GROUP_ROWS = 50_000
 BATCH_ROWS = 40_000
@@ -38,25 +40,30 @@ SAMPLES = "doc_id long, at int, near int, far int, name long, around long"
 SPANS = "doc_id long, span struct<start: int, stop: int>"
 
 
-def sampled_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, position, nearest and farthest start that picks it, name and hash of all its strings."""
-    n_grams = len(data) - GRAM + 1
-    if n_grams < REACH:
+def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Text, position, nearest and farthest start that picks it, name and hash of all its strings.
+
+    ``data`` holds bytes or hashes of words; ``length`` and all positions count these.
+    """
+    reach = length // 2
+    gram = length - reach + 1
+    n_grams = len(data) - gram + 1
+    if n_grams < reach:
         return (np.zeros(0, np.int64),) * 6
     rolling = RollingHash(data)
     position = np.arange(n_grams)
-    names = rolling.of(position, position + GRAM)
+    names = rolling.of(position, position + gram)
     # The position in the low bits settles ties for the leftmost and comes out with the minimum.
     order = (names & np.uint64(0xFFFFFFFF << 32)) | position.astype(np.uint64)
-    blocks = np.full(-(-n_grams // REACH) * REACH, np.iinfo(np.uint64).max, np.uint64)
+    blocks = np.full(-(-n_grams // reach) * reach, np.iinfo(np.uint64).max, np.uint64)
     blocks[:n_grams] = order
-    blocks = blocks.reshape(-1, REACH)
+    blocks = blocks.reshape(-1, reach)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = np.arange(n_grams - REACH + 1)
-    picked = (np.minimum(behind[starts], ahead[starts + REACH - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts = np.arange(n_grams - reach + 1)
+    picked = (np.minimum(behind[starts], ahead[starts + reach - 1]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     text = np.searchsorted(offsets[1:], starts, "right")
-    inside = starts + LENGTH <= offsets[text + 1]
+    inside = starts + length <= offsets[text + 1]
     starts, picked, text = starts[inside], picked[inside], text[inside]
     if not len(starts):
         return (np.zeros(0, np.int64),) * 6
@@ -65,7 +72,7 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     last = np.concatenate((first[1:], [len(starts)])) - 1
     at, text, begin, end = picked[first], text[first], starts[first], starts[last]
     return (text, at - offsets[text], at - end, at - begin, names[at].view(np.int64),
-            rolling.of(begin, end + LENGTH).view(np.int64))
+            rolling.of(begin, end + length).view(np.int64))
 
 
 def samples(docs: DataFrame) -> DataFrame:
@@ -189,9 +196,9 @@ def spans_of_mixed_names(docs: DataFrame, kinds: DataFrame) -> DataFrame:
         "doc_id", F.struct(start.alias("start"), (start + LENGTH).alias("stop")).alias("span")))
 
 
-def repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """doc_id and span (start, stop) of repeated strings; spans may overlap."""
-    sampled = stored(samples(docs), "suffixes")
+def compared(sampled: DataFrame, *place: str) -> tuple[DataFrame, DataFrame]:
+    """Suffixes whose surroundings occur again, and one suffix of each kind (name, the columns in
+    ``place``, ``once`` if there is no other like it) where a name has different surroundings."""
     # Tables of names are written before they are joined: Spark splits a frequent name over several
     # tasks only if the join's inputs aren't aggregated in the same stage.
     named = stored(sampled.groupBy("name").agg(
@@ -199,26 +206,84 @@ def repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     repeated = stored(sampled.join(named.select("name", "mixed"), "name"), "repeated-suffixes")
     kinds = stored(repeated.groupBy("name", "around").agg(
         F.count(F.lit(1)).alias("n"), F.max("mixed").alias("mixed"),
-        F.min(F.struct("doc_id", "at", "near", "far")).alias("first")), "kinds")
-    whole = repeated.join(kinds.filter("n > 1").select("name", "around"), ["name", "around"]).select(
-        "doc_id", F.struct((F.col("at") - F.col("far")).alias("start"),
-                           (F.col("at") - F.col("near") + LENGTH).alias("stop")).alias("span"))
-    mixed = kinds.filter("mixed").select("name", "first.*", (F.col("n") == 1).alias("once"))
+        F.min(F.struct("doc_id", *place)).alias("first")), "kinds")
+    return (repeated.join(kinds.filter("n > 1").select("name", "around"), ["name", "around"]),
+            kinds.filter("mixed").select("name", "first.*", (F.col("n") == 1).alias("once")))
+
+
+def repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """doc_id and span (start, stop) of repeated strings; spans may overlap."""
+    whole, mixed = compared(stored(samples(docs), "suffixes"), "at", "near", "far")
+    whole = whole.select("doc_id", F.struct((F.col("at") - F.col("far")).alias("start"),
+                                            (F.col("at") - F.col("near") + LENGTH).alias("stop")).alias("span"))
     crowded = stored(mixed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > group_rows).select(
         "name", F.lit(True).alias("split")), "crowded-names")
     mixed = mixed.join(crowded, "name", "left").withColumn("split", F.coalesce("split", F.lit(False)))
     return whole.unionByName(spans_of_mixed_names(docs, mixed))
 
 
-def remove_repeats(docs: DataFrame, *keep: str, decode: bool = False) -> DataFrame:
-    """Cut every byte covered by a string of LENGTH bytes that occurs twice in the corpus.
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id and span (start, stop, in bytes) of runs of ``words`` words that occur twice, whatever
+    space is between the words; spans may overlap."""
+
+    def sample(batches):
+        for batch in batches:
+            ids = batch.column(0)
+            for part in slices(batch.column(1)):
+                begin, end, first = part.words()
+                text, at, near, far, name, around = sampled_suffixes(RollingHash(part.data).of(begin, end), first, words)
+                at = at + first[text]
+                start, stop = begin[at - far] - part.offsets[text], end[at - near + words - 1] - part.offsets[text]
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(text + part.first)), pa.array(start.astype(np.int32)),
+                     pa.array(stop.astype(np.int32)), pa.array(name), pa.array(around)],
+                    ["doc_id", "start", "stop", "name", "around"])
+
+    whole, mixed = compared(stored(texts(docs).mapInArrow(
+        sample, "doc_id long, start int, stop int, name long, around long"), "word-suffixes"), "start", "stop")
+    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "stop", "once")).alias("own"))
+
+    def single_runs(batches):
+        for batch in batches:
+            owns = batch.column("own").to_pylist()
+            for part in slices(batch.column("text")):
+                begin, end, _ = part.words()
+                rolling = RollingHash(RollingHash(part.data).of(begin, end))
+                own = owns[part.first:part.first + len(part)]
+                text = np.repeat(np.arange(len(part)), [len(x) for x in own])
+                name, start, stop, once = (np.array([s[c] for x in own for s in x]) for c in ("name", "start", "stop", "once"))
+                low = np.searchsorted(begin, start + part.offsets[text])
+                n = np.searchsorted(end, stop + part.offsets[text]) - words + 2 - low
+                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                text = np.repeat(text, n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(name, n)), pa.array(rolling.of(at, at + words).view(np.int64)),
+                     batch.column("doc_id").take(pa.array(text + part.first)),
+                     pa.array((begin[at] - part.offsets[text]).astype(np.int32)),
+                     pa.array((end[at + words - 1] - part.offsets[text]).astype(np.int32)), pa.array(np.repeat(once, n))],
+                    ["name", "run", "doc_id", "start", "stop", "once"])
+
+    runs = stored(texts(docs).join(wanted, "doc_id").select("doc_id", "text", "own").mapInArrow(
+        single_runs, "name long, run long, doc_id long, start int, stop int, once boolean"), "word-runs")
+    again = stored(runs.groupBy("name", "run").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("name", "run"),
+                   "repeated-runs")
+    span = F.struct("start", "stop").alias("span")
+    return whole.select("doc_id", span).unionByName(runs.filter("once").join(again, ["name", "run"]).select("doc_id", span))
+
+
+def remove_repeats(docs: DataFrame, *keep: str, decode: bool = False, words: int | None = None) -> DataFrame:
+    """Cut every byte covered by a string of LENGTH bytes that occurs twice in the corpus, and with
+    ``words`` also every run of that many words that does.
 
     Texts are judged as UTF-8 bytes on the input, never across documents. Returns doc_id, the
     columns in ``keep``, n_bytes, spans (maximal removed runs as start and stop) and kept (the
     remaining bytes, or with ``decode`` the text without cut-up characters). Null and empty texts have nothing to remove. ``doc_id`` must be unique;
     an empty table gives no rows.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("found"))
+    spans = repeated_spans(docs)
+    if words:
+        spans = spans.unionByName(repeated_word_spans(docs, words))
+    spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set("span")).alias("found"))
 
     def cut(batches):
         for batch in batches:

@@ -52,11 +52,12 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class RollingHash:
-    """Hash of any byte range of ``data`` in constant time."""
+    """Hash of any range of ``data``, bytes or 64-bit hashes of words, in constant time."""
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_values(fold_case)[data] * powers(BASE, len(data)), out=self.sums[1:])
+        values = byte_values(fold_case)[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(BASE, len(data)), out=self.sums[1:])
         self.back = powers(INVERSE, len(data) + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

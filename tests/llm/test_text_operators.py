@@ -160,6 +160,29 @@ def test_repeated_passages_match_brute_force(make_docs, monkeypatch, group_rows)
     assert {x.doc_id: bytes(x.kept) for x in rows} == plain_removal(docs) | {1000: b""}
 
 
+def test_repeated_runs_of_words_match_brute_force(make_docs):
+    r, width = random.Random(7), 51
+    def words(n):
+        return ["".join(r.choice("abcé") for _ in range(r.randrange(1, 6))) for _ in range(n)]
+    passages, docs = [words(n) for n in (50, 51, 52, 60, 90)], {}
+    for i in range(60):
+        parts = [words(r.randrange(60))]
+        for _ in range(r.randrange(3)):
+            parts += [r.choice(passages)[r.choice([0, 0, r.randrange(9)]):], words(r.randrange(1, 40))]
+        docs[i] = "".join(w + r.choice([" ", " ", "\n", "  "]) for p in parts for w in p)
+    docs |= {100: "a " * 51, 101: "b " * 52, 102: "", 103: " ".join(passages[1])}
+    found, seen = {k: [m.span() for m in WORD.finditer(t)] for k, t in docs.items()}, collections.Counter()
+    runs = {k: [tuple(docs[k][a:b] for a, b in at[i:i + width]) for i in range(len(at) - width + 1)] for k, at in found.items()}
+    for own in runs.values():
+        seen.update(own)
+    wanted = {}
+    for k, text in docs.items():
+        gone = {j for i, run in enumerate(runs[k]) if seen[run] > 1 for j in range(found[k][i][0], found[k][i + width - 1][1])}
+        wanted[k] = "".join(c for j, c in enumerate(text) if j not in gone)
+    rows = suffixes.remove_repeats(make_docs(docs, [(1000, None)]), decode=True, words=width).collect()
+    assert {x.doc_id: x.kept for x in rows} == wanted | {1000: ""}
+
+
 def plain_groups(docs):
     sets = {}
     for k, text in docs.items():
