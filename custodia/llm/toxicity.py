@@ -64,13 +64,16 @@ class Field:
     bias: float
     chain: float
 
-    def emissions(self, tokens: Tokens) -> np.ndarray:
-        total = np.full(len(tokens.start), self.bias)
+    def emissions(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of each word, and whether it has a known feature."""
+        total, known = np.full(len(tokens.start), self.bias), np.zeros(len(tokens.start), bool)
         if len(self.features):
             for column in tokens.features.T:
                 at = np.minimum(np.searchsorted(self.features, column), len(self.features) - 1)
-                total += np.where(self.features[at] == column, self.weights[at], 0)
-        return total
+                same = self.features[at] == column
+                total += np.where(same, self.weights[at], 0)
+                known |= same
+        return total, known
 
 
 def marginals(emission: np.ndarray, chain: float, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +228,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Field:
 
 def score(docs: DataFrame, field: Field, *keep: str) -> DataFrame:
     """Tag every whole text. Returns doc_id, the columns in ``keep`` (``text`` may be one), score (the
-    probability that the document holds a toxic word) and spans (byte ranges of words that are likelier toxic than
+    probability that a word with a known feature is toxic; others would only add up with the length of the text) and spans (byte ranges of words that are likelier toxic than
     not, neighbours joined). Null and empty texts score 0; repeated rows are scored again."""
 
     def tag(batches):
@@ -233,8 +236,9 @@ def score(docs: DataFrame, field: Field, *keep: str) -> DataFrame:
             scores, spans = [], []
             for part in slices(batch.column("text")):
                 tokens = tokenize(part)
-                p, _ = marginals(field.emissions(tokens), field.chain, tokens.first)
-                clean = np.concatenate(([0], np.cumsum(np.log1p(-np.minimum(p, 1 - 1e-12)))))
+                emission, known = field.emissions(tokens)
+                p, _ = marginals(emission, field.chain, tokens.first)
+                clean = np.concatenate(([0], np.cumsum(np.where(known, np.log1p(-np.minimum(p, 1 - 1e-12)), 0))))
                 scores.append(-np.expm1(clean[tokens.first[1:]] - clean[tokens.first[:-1]]))
                 own = [[] for _ in range(len(part))]
                 hits = np.flatnonzero(p >= 0.5)

@@ -42,6 +42,13 @@ def test_toxic_words_are_found_in_unseen_documents(spark, make_docs, labelled):
     assert toxicity.score(table.limit(0), field).count() == 0
 
 
+def test_length_alone_makes_no_text_toxic(spark, make_docs, labelled):
+    docs, toxic = labelled
+    table = make_docs(docs | {2000: " ".join(invented(random.Random(11), "klmnopqr", 60_000))})
+    field = toxicity.learn(table, spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int"))
+    assert toxicity.score(table.filter("doc_id = 2000"), field).first().score < 0.01
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark, make_docs):
     docs = make_docs({1: "some words", 2: "other words"})
     field = toxicity.learn(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
