@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm import (
+    best_fit,
+    manifest,
     mixing,
     near_text,
     near_vectors,
@@ -20,8 +22,10 @@ from custodia.llm import (
     token_files,
     toxicity,
     urls,
+    whitening,
 )
 from custodia.llm.tokens import default_tokenizer_path
+from custodia.llm.word_tokens import default_word_tokenizer_path
 from custodia.llm.work import new_folder
 
 
@@ -108,3 +112,21 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Rate and copies of every document under MIXTURE."""
     docs = documents(spark, folder)
     return mixing.mixture(docs, mixing.learn_domains(docs, labelled_domains(spark, folder)), MIXTURE)
+
+
+def checked_manifest(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Hash tree of ``docs``, and whether each document in ``received`` still leads to its root."""
+    found = manifest.manifest(docs, received)
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.path_digest("path").alias("proof_sha256"),
+                        "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"))
+
+
+def tight_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in as few sequences of 2048 tokens as possible."""
+    return best_fit.pack_tightly(documents(spark, folder), default_word_tokenizer_path())
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its eight leading principal components, scaled to unit variance."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
