@@ -64,11 +64,21 @@ def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(documents(spark, folder), default_tokenizer_path())
 
 
+PASSAGE_WORDS = 51
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once long repeated passages are cut."""
-    cut = suffixes.remove_repeats(documents(spark, folder))
-    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of each document once long repeated strings are cut.
+
+    ``passage_bytes`` counts the bytes in repeated passages of over 50 words, which can be shorter
+    than the strings that are cut.
+    """
+    docs = documents(spark, folder)
+    cut = suffixes.remove_repeats(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.join(suffixes.repeated_bytes(docs, PASSAGE_WORDS), "doc_id", "left").withColumn(
+        "passage_bytes", F.coalesce("n_repeated", F.lit(0).cast("long"))).drop("n_repeated")
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -271,6 +271,16 @@ def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
     return whole.select("doc_id", span).unionByName(runs.filter("once").join(again, ["name", "run"]).select("doc_id", span))
 
 
+def repeated_bytes(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id and n_repeated: bytes that lie in runs of ``words`` words which occur twice in the corpus.
+
+    Documents without such a run give no row.
+    """
+    merge = """aggregate(array_sort(collect_set(span)), named_struct('n', 0L, 'stop', 0), (a, s) -> named_struct(
+        'n', a.n + greatest(0, s.stop - greatest(a.stop, s.start)), 'stop', greatest(a.stop, s.stop)), a -> a.n)"""
+    return repeated_word_spans(docs, words).groupBy("doc_id").agg(F.expr(merge).alias("n_repeated"))
+
+
 def remove_repeats(docs: DataFrame, *keep: str, decode: bool = False, words: int | None = None) -> DataFrame:
     """Cut every byte covered by a string of LENGTH bytes that occurs twice in the corpus, and with
     ``words`` also every run of that many words that does.

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, so memory does not follow batch size;
 # a single longer text forms its own slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = np.zeros(256, bool)

@@ -181,6 +181,9 @@ def test_repeated_runs_of_words_match_brute_force(make_docs):
         wanted[k] = "".join(c for j, c in enumerate(text) if j not in gone)
     rows = suffixes.remove_repeats(make_docs(docs, [(1000, None)]), decode=True, words=width).collect()
     assert {x.doc_id: x.kept for x in rows} == wanted | {1000: ""}
+    lost = {k: len(docs[k].encode()) - len(left.encode()) for k, left in wanted.items()}
+    assert {x.doc_id: x.n_repeated for x in suffixes.repeated_bytes(make_docs(docs), width).collect()} == {
+        k: n for k, n in lost.items() if n}
 
 
 def plain_groups(docs):
