@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import DEFAULT_REPORT_DATE, INCEPTION_DATE
 from custodia.operators.relational import conform
-from custodia.plans import analytics, hierarchy, ingest, positions, summary, tasks, transactions
+from custodia.plans import analytics, hierarchy, ingest, position_details, positions, summary, tasks, transactions
 from custodia.plans.common import account_as_of_dates as _account_as_of_dates
-from custodia.sinks.tables import output_root
+from custodia.sinks.tables import fresh_path, materialize, output_root, write_parquet, written_by_request
 from custodia.sources.tables import Tables
 
 LEDGER_SINCE_DATE = "2024-01-01"
@@ -42,8 +42,6 @@ def _root(spark: SparkSession, out: str | None) -> str:
 def _load_root(spark: SparkSession, out: str | None, name: str) -> str:
     """Where a load keeps its current tables: ``out`` when given (loads upsert into what is
     there), else a fresh folder so an unnamed run starts from empty tables."""
-    from custodia.sinks.tables import fresh_path
-
     return out.rstrip("/") if out else fresh_path(spark, name)
 
 
@@ -68,8 +66,6 @@ CASH_HOUSE = ("account_id bigint, location_code int, account_no string, position
 
 def account_positions(spark: SparkSession, folder, report_date=DEFAULT_REPORT_DATE, out: str | None = None):
     """Holdings and cash report of all accounts at a report date, written as a table."""
-    from custodia.sinks.tables import materialize
-
     df = positions.account_positions_frame(_t(spark, folder), report_date)
     written = materialize(df, "account_positions", partition_by=["branch"], root=_root(spark, out))
     return _shape(written, positions.POSITIONS_SCHEMA)
@@ -116,10 +112,26 @@ def account_as_of_dates(spark: SparkSession, folder):
     return _account_as_of_dates(_t(spark, folder))
 
 
-def position_visibility_flag(spark: SparkSession, folder, user: str | None = None, firm: str | None = None,
+def position_visibility_flag(spark: SparkSession, folder, user: str | None = None, firm: int = 1,
                              report_date=DEFAULT_REPORT_DATE):
     """Grouped direct positions with a flag for those the user may not see."""
-    return positions.position_visibility_frame(_t(spark, folder), user, firm, report_date)
+    return position_details.position_visibility_frame(_t(spark, folder), user, firm, report_date)
+
+
+def detailed_positions(spark: SparkSession, folder, report_date=DEFAULT_REPORT_DATE,
+                       office: str | None = position_details.DEFAULT_OFFICE):
+    """The positions report with asset class, type, price, CUSIP, symbol and description of each row."""
+    return position_details.position_details_frame(_t(spark, folder), report_date, office)
+
+
+def requested_positions(spark: SparkSession, folder, out: str | None = None):
+    """The positions reports of all queued requests, written so that one request can be read alone.
+
+    Requests without a price date are written beside them.
+    """
+    t, root = _t(spark, folder), _root(spark, out)
+    write_parquet(position_details.unpriced_requests_frame(t), fresh_path(spark, "unpriced_position_requests", root))
+    return written_by_request(position_details.requested_positions_frame(t), "requested_positions", root)
 
 
 def account_scope(spark: SparkSession, folder):
@@ -199,8 +211,6 @@ def account_transactions(spark: SparkSession, folder, start=INCEPTION_DATE, out:
 
     Sponsor rows dropped for codes missing from the dictionary are written beside it.
     """
-    from custodia.sinks.tables import materialize, write_parquet, fresh_path
-
     t = _t(spark, folder)
     root = _root(spark, out)
     write_parquet(transactions.dropped_unknown_codes(t), fresh_path(spark, "ledger_dropped_codes", root))
@@ -382,7 +392,7 @@ def completed_task_list(spark: SparkSession, folder, tenant: int = 1, out: str |
 def completed_task_refresh(spark: SparkSession, folder, tenant: int = 1, changed_since=TASK_REFRESH_FROM,
                            out: str | None = None):
     """Refresh the items changed since a time in a completed list published before that time."""
-    from custodia.sinks.tables import current_version, fresh_path
+    from custodia.sinks.tables import current_version
 
     t = _t(spark, folder)
     root = out.rstrip("/") if out else fresh_path(spark, "completed_task_refresh")
@@ -462,8 +472,6 @@ def auto_approval(spark: SparkSession, folder):
 
 def communication_sync(spark: SparkSession, folder, out: str | None = None):
     """Write the statuses of auto-approved tasks' communications and return them as written."""
-    from custodia.sinks.tables import materialize
-
     return materialize(tasks.communication_sync_frame(_t(spark, folder)), "communication_status", root=_root(spark, out))
 
 

@@ -69,6 +69,14 @@ def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = (), root
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_by_request(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Write reports so that a reader of one request opens few files and skips most of their pages.
+
+    Rows are clustered and sorted by request_id; a very large request is spread over many tasks.
+    """
+    return materialize(df.hint("rebalance", "request_id"), name, root=root, sort_within=["request_id"])
+
+
 def _pointers(spark: SparkSession, table_root: str) -> list[str]:
     """The pointer files of a table, newest last. Their numbers have a fixed width."""
     fs, pattern = _fs(spark, f"{table_root.rstrip('/')}/{POINTER}-*")

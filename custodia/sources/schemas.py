@@ -88,6 +88,14 @@ _DDL = {
         "rep_id string, master_id string, manager_id string, dp_rep_id string, rep_type_code string, "
         "corr_bd string, supervisor_rep_type string, rep_name string, branch_id string"
     ),
+    "trading_calendar": "day timestamp_ntz, is_trading_day boolean",
+    "visibility_rules": "rule_id bigint, firm_id int, user_name string, location_code int, position_id bigint",
+    "report_requests": (
+        "request_id bigint, end_date timestamp_ntz, start_date timestamp_ntz, since_inception boolean, "
+        "office_id string, user_name string, firm_id int, separate_by_account_type boolean, "
+        "requested_at timestamp_ntz"
+    ),
+    "request_accounts": "request_id bigint, account_id bigint, house_account_no string",
 }
 
 TABLE_NAMES = tuple(_DDL)

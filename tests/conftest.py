@@ -44,3 +44,20 @@ def small_dir():
 def odd_dir():
     return os.path.join(os.path.dirname(data_root()), "odd") if not os.path.isdir(f"{data_root()}/odd") \
         else f"{data_root()}/odd"
+
+
+@pytest.fixture
+def build(spark):
+    """Tables that hold the given rows (dicts; absent columns are null) and are empty otherwise."""
+    from custodia.sources.schemas import TABLE_NAMES, schema_of
+    from custodia.sources.tables import Tables
+
+    def tables(**given):
+        t = Tables(spark, "/nowhere")
+        for name in TABLE_NAMES:
+            schema = spark.createDataFrame([], schema_of(name)).schema
+            rows = [tuple(row.get(f.name) for f in schema) for row in given.get(name, [])]
+            t = t.with_table(name, spark.createDataFrame(rows, schema))
+        return t
+
+    return tables

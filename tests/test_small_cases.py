@@ -3,31 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from custodia.plans import analytics, ingest, summary, transactions
 from custodia.sinks.tables import fresh_path, publish, read_published, upsert, write_version
-from custodia.sources.schemas import schema_of
-from custodia.sources.tables import Tables
 
 DAY = dt.datetime(2024, 3, 15)
-NAMES = ["accounts", "feed_dates", "holdings", "security_prices", "security_versions", "sponsor_txns", "transfer_links",
-         "txn_codes", "txn_corrections"]
-
-
-@pytest.fixture
-def build(spark):
-    """Tables that hold the given rows (dicts; absent columns are null) and are empty otherwise."""
-
-    def tables(**given):
-        t = Tables(spark, "/nowhere")
-        for name in NAMES:
-            schema = spark.createDataFrame([], schema_of(name)).schema
-            rows = [tuple(row.get(f.name) for f in schema) for row in given.get(name, [])]
-            t = t.with_table(name, spark.createDataFrame(rows, schema))
-        return t
-
-    return tables
 
 
 def test_a_version_without_start_date_gives_its_asset_class(build):
