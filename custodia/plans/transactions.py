@@ -94,7 +94,8 @@ def transactions_corrected_frame(t: Tables, start=INCEPTION_DATE, *more: Column)
         (F.col("int_flow_amt") * neg).cast("decimal(19,4)").alias("int_flow_amt"), *more)
 
 
-def transactions_natural_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
+def transactions_natural_frame(t: Tables, start=INCEPTION_DATE, *more: Column) -> DataFrame:
+    """Natural sponsor rows from ``start`` on; ``more`` adds columns of the sponsor's row."""
     start = parse_date(start)
     s = _sponsor_rows(t, synthetic=False)
     rows = _in_scope(s, ledger_scope(t), start, F.coalesce(F.col("trade_date"), F.col("as_of_date")))
@@ -102,7 +103,7 @@ def transactions_natural_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
         "account_id", "location_code", txn_key_of().alias("txn_key"), F.lit("AI").alias("data_source"),
         "activity_as_of_date", "quantity",
         F.coalesce(F.col("amount"), F.lit(0).cast("decimal(19,4)")).alias("amount"),
-        F.lit(0).alias("synthetic_open_close_flag"))
+        F.lit(0).alias("synthetic_open_close_flag"), *more)
 
 
 def synthetic_amounts(t: Tables, s: DataFrame) -> DataFrame:
@@ -129,7 +130,8 @@ def synthetic_amount_imputation_frame(t: Tables) -> DataFrame:
     return synthetic_amounts(t, s).select("txn_id", "amount_out")
 
 
-def transactions_synthetic_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
+def transactions_synthetic_frame(t: Tables, start=INCEPTION_DATE, *more: Column) -> DataFrame:
+    """Synthetic sponsor rows from ``start`` on, with imputed amounts; ``more`` adds columns of the sponsor's row."""
     start = parse_date(start)
     s = _sponsor_rows(t, synthetic=True)
     rows = _in_scope(s, ledger_scope(t), start, F.coalesce(F.col("trade_date"), F.col("as_of_date")))
@@ -138,7 +140,7 @@ def transactions_synthetic_frame(t: Tables, start=INCEPTION_DATE) -> DataFrame:
     return rows.select(
         "account_id", "location_code", txn_key_of().alias("txn_key"), F.lit("AI Synthetic").alias("data_source"),
         "activity_as_of_date", "quantity", F.col("amount_out").alias("amount"),
-        flag.alias("synthetic_open_close_flag"))
+        flag.alias("synthetic_open_close_flag"), *more)
 
 
 def superseded_transactions_frame(t: Tables) -> DataFrame:
@@ -162,21 +164,21 @@ def scope_numbers(t: Tables) -> DataFrame:
             .select(norm("sponsor_account_no").alias("_no")).distinct())
 
 
-def link_groups(t: Tables) -> tuple[DataFrame, DataFrame]:
+def link_groups(t: Tables, numbers: DataFrame, within: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Outgoing and incoming link groups keyed by normalised transaction key and location.
 
-    Outgoing: links from a scope account, per (source key, source location), with the smallest
-    destination key and, separately, the smallest destination location in text order.
-    Incoming: the mirror image for links into a scope account.
+    Outgoing: links from an account in ``numbers``, per (source key, source location), with the
+    smallest destination key and, separately, the smallest destination location in text order.
+    Incoming: the mirror image for links into such an account. With ``within``, further columns of
+    ``numbers``, accounts count and groups form separately for each of their values.
     """
     links = t["transfer_links"].distinct().filter(norm("kind") == "LINK")
-    nums = scope_numbers(t)
-    out = (links.join(nums, norm(links["src_account_no"]) == F.col("_no"), "left_semi")
-           .groupBy(norm("src_txn_key").alias("_gk"), F.col("src_location_code").alias("_gl"))
+    out = (links.join(numbers, norm(links["src_account_no"]) == F.col("_no"))
+           .groupBy(*within, norm("src_txn_key").alias("_gk"), F.col("src_location_code").alias("_gl"))
            .agg(F.min("dest_txn_key").alias("_o_dest_key"),
                 F.min(F.col("dest_location_code").cast("string")).cast("int").alias("_o_dest_loc")))
-    inc = (links.join(nums, norm(links["dest_account_no"]) == F.col("_no"), "left_semi")
-           .groupBy(norm("dest_txn_key").alias("_gk"), F.col("dest_location_code").alias("_gl"))
+    inc = (links.join(numbers, norm(links["dest_account_no"]) == F.col("_no"))
+           .groupBy(*within, norm("dest_txn_key").alias("_gk"), F.col("dest_location_code").alias("_gl"))
            .agg(F.min("src_txn_key").alias("_i_src_key"),
                 F.min(F.col("src_location_code").cast("string")).cast("int").alias("_i_src_loc")))
     return out, inc
@@ -188,16 +190,20 @@ def exclusion_keys(t: Tables) -> DataFrame:
             .withColumn("_excluded", F.lit(True)))
 
 
-def with_transfers(df: DataFrame, t: Tables, key: str = "txn_key", loc: str = "location_code") -> DataFrame:
-    """Attach classification (2 source, 1 destination, 6 excluded, 0 none) and the pair's link columns."""
-    out, inc = link_groups(t)
+def with_transfers(df: DataFrame, t: Tables, key: str = "txn_key", loc: str = "location_code",
+                   numbers: DataFrame | None = None, within: tuple[str, ...] = ()) -> DataFrame:
+    """Attach classification (2 source, 1 destination, 6 excluded, 0 none) and the pair's link columns.
+
+    Links count if they touch an account in ``numbers`` (default: any external one); ``within``
+    names columns of ``df`` and ``numbers`` whose values are judged separately.
+    """
+    out, inc = link_groups(t, scope_numbers(t) if numbers is None else numbers, within)
     out = out.withColumn("_o_hit", F.lit(True))
-    inc = inc.withColumnRenamed("_gk", "_ik").withColumnRenamed("_gl", "_il").withColumn("_i_hit", F.lit(True))
-    excl = exclusion_keys(t).withColumnRenamed("_gk", "_ek").withColumnRenamed("_gl", "_el")
-    j = df.withColumn("_k", norm(F.col(key)))
-    j = j.join(out, (F.col("_k") == F.col("_gk")) & (F.col(loc) == F.col("_gl")), "left")
-    j = j.join(inc, (F.col("_k") == F.col("_ik")) & (F.col(loc) == F.col("_il")), "left")
-    j = j.join(excl, (F.col("_k") == F.col("_ek")) & (F.col(loc) == F.col("_el")), "left")
+    inc = inc.withColumn("_i_hit", F.lit(True))
+    excl = exclusion_keys(t)
+    j = df.withColumn("_gk", norm(F.col(key))).withColumn("_gl", F.col(loc))
+    j = j.join(out, [*within, "_gk", "_gl"], "left").join(inc, [*within, "_gk", "_gl"], "left").join(
+        excl, ["_gk", "_gl"], "left")
     has_out = F.col("_o_hit").isNotNull()
     has_in = F.col("_i_hit").isNotNull()
     classification = (F.when(has_out, F.lit(2)).when(has_in, F.lit(1))
@@ -207,8 +213,8 @@ def with_transfers(df: DataFrame, t: Tables, key: str = "txn_key", loc: str = "l
             .withColumn("src_location_code", F.when(has_out, F.col(loc)).when(has_in, F.col("_i_src_loc")))
             .withColumn("dest_txn_key", F.when(has_out, F.col("_o_dest_key")).when(has_in, F.col(key)))
             .withColumn("dest_location_code", F.when(has_out, F.col("_o_dest_loc")).when(has_in, F.col(loc)))
-            .drop("_k", "_gk", "_gl", "_o_hit", "_o_dest_key", "_o_dest_loc", "_ik", "_il", "_i_hit", "_i_src_key",
-                  "_i_src_loc", "_ek", "_el", "_excluded"))
+            .drop("_gk", "_gl", "_o_hit", "_o_dest_key", "_o_dest_loc", "_i_hit", "_i_src_key", "_i_src_loc",
+                  "_excluded"))
 
 
 def _txn_locations(t: Tables) -> DataFrame:

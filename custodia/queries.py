@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import DEFAULT_REPORT_DATE, INCEPTION_DATE
 from custodia.operators.relational import conform
-from custodia.plans import analytics, hierarchy, ingest, position_details, positions, summary, tasks, transactions
+from custodia.plans import (analytics, hierarchy, ingest, ledger_details, position_details, positions, summary, tasks,
+                            transactions)
 from custodia.plans.common import account_as_of_dates as _account_as_of_dates
 from custodia.sinks.tables import fresh_path, materialize, output_root, write_parquet, written_by_request
 from custodia.sources.tables import Tables
@@ -224,6 +225,21 @@ def account_transactions_since_date(spark: SparkSession, folder, start=LEDGER_SI
     return _shape(transactions.account_transactions_frame(_t(spark, folder), start), LEDGER_SINCE)
 
 
+def detailed_transactions(spark: SparkSession, folder, start=INCEPTION_DATE):
+    """The transaction ledger with security, flow flags, REIT flag and description on each row."""
+    return ledger_details.ledger_details_frame(_t(spark, folder), start)
+
+
+def requested_transactions(spark: SparkSession, folder, out: str | None = None):
+    """The ledgers of all queued requests, written so that one request can be read alone.
+
+    Requests without a start date are written beside them.
+    """
+    t, root = _t(spark, folder), _root(spark, out)
+    write_parquet(ledger_details.unstarted_requests_frame(t), fresh_path(spark, "unstarted_ledger_requests", root))
+    return written_by_request(ledger_details.requested_transactions_frame(t), "requested_transactions", root)
+
+
 def transactions_corrected(spark: SparkSession, folder, start=INCEPTION_DATE):
     return transactions.transactions_corrected_frame(_t(spark, folder), start)
 
