@@ -146,6 +146,12 @@ def account_summary(spark: SparkSession, folder, report_date=DEFAULT_REPORT_DATE
     return summary.account_summary_frame(_t(spark, folder), report_date)
 
 
+def requested_account_summary(spark: SparkSession, folder, out: str | None = None):
+    """The summary rows of all queued requests, written so that one request can be read alone."""
+    return written_by_request(summary.requested_summary_frame(_t(spark, folder)), "requested_account_summary",
+                              _root(spark, out))
+
+
 def summary_external(spark: SparkSession, folder, report_date=DEFAULT_REPORT_DATE):
     return _shape(summary.summary_external_frame(_t(spark, folder), report_date),
                   "account_id bigint, location_code int, account_no string, house_account_no string, "

@@ -87,7 +87,7 @@ def test_account_scope_lists_every_account_row_of_each_rep(spark, folder):
     from custodia.sources.tables import Tables
 
     scope = queries.account_scope(spark, folder)
-    accounts = Tables(spark, folder)["accounts"].filter(F.col("rep_id").isNotNull())
+    accounts = Tables(spark, folder)["accounts"]
     # Every token matches every accounts row of its id, so a rep lists each of its rows once per token.
     tokens = accounts.groupBy("rep_id", "account_id").agg(F.count(F.lit(1)).alias("tokens"))
     rows = Tables(spark, folder)["accounts"].groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))

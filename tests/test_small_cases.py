@@ -17,10 +17,10 @@ def test_a_version_without_start_date_gives_its_asset_class(build):
     assert [r.asset_class_code for r in analytics.holdings_by_asset_class_frame(t).collect()] == ["EQ"]
 
 
-def test_summary_of_location_128_takes_its_sponsors_feed_date(build):
+def test_summary_of_location_128_takes_the_networked_fund_date(build):
     t = build(accounts=[{"account_id": 1, "location_code": 128, "sponsor_code": "S", "sponsor_type": "T"}],
-              feed_dates=[{"feed": "SPONSOR", "sponsor_code": "S", "sponsor_type": "T", "as_of_date": DAY},
-                          {"feed": "NETWORKED_FUND", "as_of_date": dt.datetime(2023, 1, 1)}])
+              feed_dates=[{"feed": "SPONSOR", "sponsor_code": "S", "sponsor_type": "T", "as_of_date": dt.datetime(2023, 1, 1)},
+                          {"feed": "NETWORKED_FUND", "as_of_date": DAY}])
     assert [r.end_price_date for r in summary.summary_external_frame(t).collect()] == [DAY]
 
 
