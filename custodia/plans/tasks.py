@@ -297,6 +297,8 @@ COMPLETED_LIST_SCHEMA = (
     "is_high_risk boolean, high_risk_conditions string, notes string, note_count int, data_missing boolean, "
     "reason_for_coa_flag string, own_task boolean"
 )
+# The published list also keeps the number that refreshed rows were numbered after.
+REFRESHED_LIST_SCHEMA = COMPLETED_LIST_SCHEMA + ", numbered_after int"
 
 
 def _conform(df: DataFrame, ddl: str) -> DataFrame:
@@ -442,7 +444,7 @@ def publish_completed_list(t: Tables, tenant: int, root: str, before=None) -> Da
 
     check_tenant(tenant)
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = numbered(completed_task_rows(t, tenant, before), COMPLETED_LIST_SCHEMA)
+    rows = numbered(completed_task_rows(t, tenant, before), REFRESHED_LIST_SCHEMA)
     table_root = f"{root}/task_lists/completed"
     table = publish(_tenant_replaced(t, table_root, tenant, rows), table_root, sort_within=["task_id"])
     _stamp_run(t, root, "completed", tenant, started)
@@ -452,9 +454,10 @@ def publish_completed_list(t: Tables, tenant: int, root: str, before=None) -> Da
 def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str) -> DataFrame:
     """Rebuild the rows of ``items`` (task_ids) in the published completed list of a tenant.
 
-    Rows of other tasks keep their values and row numbers. Rebuilt rows are numbered in
-    task order after the greatest number among the kept rows, so running the same refresh
-    again gives the same table. Items that are no longer completed drop out.
+    Rows of other tasks keep their values and row numbers. Rebuilt rows are numbered in task order
+    after the greatest number so far, which they keep as ``numbered_after``. Running the same
+    refresh again starts from that number and gives the same table. Items that are no longer
+    completed drop out.
     """
     from custodia.sinks.tables import publish, read_published
 
@@ -462,11 +465,16 @@ def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str)
     table_root = f"{root}/task_lists/completed"
     previous = read_published(t.spark, table_root)
     if previous is None:
-        previous = t.spark.createDataFrame([], COMPLETED_LIST_SCHEMA)
+        previous = t.spark.createDataFrame([], REFRESHED_LIST_SCHEMA)
+    previous = _conform(previous, REFRESHED_LIST_SCHEMA)
     keys = items.select("task_id").distinct()
     mine = previous.filter(F.col("tenant_id") == tenant)
     kept = mine.join(keys, "task_id", "left_anti")
-    top = kept.agg(F.coalesce(F.max("row_number"), F.lit(0)).alias("_top"))
+    last = mine.agg(F.max("numbered_after")).scalar()
+    # The list's rows of these items are exactly those of the last refresh: it is being repeated.
+    items_here = mine.join(keys.withColumn("_item", F.lit(True)), "task_id", "left")
+    differs = F.bool_or(F.col("_item").isNotNull() != F.coalesce(F.col("numbered_after") == last, F.lit(False)))
+    top = items_here.agg(F.coalesce(F.when(~differs, last), F.max("row_number"), F.lit(0)).alias("numbered_after"))
     rebuilt = completed_task_rows(t, tenant).join(keys, "task_id", "left_semi")
     rebuilt = _numbered_after(rebuilt, top)
     merged = previous.filter(F.col("tenant_id") != tenant).unionByName(kept).unionByName(
@@ -476,11 +484,17 @@ def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str)
 
 
 def _numbered_after(rows: DataFrame, top: DataFrame) -> DataFrame:
-    """Rows numbered in task order after the single value in ``top`` (a one-row frame)."""
-    numbered_rows = assign_row_numbers(rows, "task_id")
-    shifted = numbered_rows.join(F.broadcast(top), how="inner").withColumn(
-        "row_number", (F.col("row_number") + F.col("_top")).cast("int")).drop("_top")
-    return _conform(shifted, COMPLETED_LIST_SCHEMA)
+    """Rows numbered in task order after ``numbered_after``, the single value of ``top`` (a one-row frame)."""
+    shifted = assign_row_numbers(rows, "task_id").join(F.broadcast(top), how="inner").withColumn(
+        "row_number", (F.col("row_number") + F.col("numbered_after")).cast("int"))
+    return _conform(shifted, REFRESHED_LIST_SCHEMA)
+
+
+def publish_communication_statuses(t: Tables, root: str) -> DataFrame:
+    """Write the statuses of auto-approved tasks' communications to the table that the open list keeps."""
+    from custodia.sinks.tables import publish
+
+    return publish(communication_sync_frame(t), f"{root}/task_lists/communication_status", sort_within=["task_id"])
 
 
 def changed_items(t: Tables, since) -> DataFrame:

@@ -493,8 +493,8 @@ def auto_approval(spark: SparkSession, folder):
 
 
 def communication_sync(spark: SparkSession, folder, out: str | None = None):
-    """Write the statuses of auto-approved tasks' communications and return them as written."""
-    return materialize(tasks.communication_sync_frame(_t(spark, folder)), "communication_status", root=_root(spark, out))
+    """Publish the statuses of auto-approved tasks' communications beside the open task list."""
+    return tasks.publish_communication_statuses(_t(spark, folder), _root(spark, out))
 
 
 def new_account_patch(spark: SparkSession, folder):

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from custodia.plans import analytics, ingest, summary, transactions
+from custodia.plans import analytics, ingest, summary, tasks, transactions
 from custodia.sinks.tables import fresh_path, publish, read_published, upsert, write_version
 
 DAY = dt.datetime(2024, 3, 15)
@@ -70,3 +70,29 @@ def test_a_repeated_load_changes_neither_clean_nor_unusable_rows(spark, build):
     for _ in range(2):
         assert [r.txn_id for r in ingest.load_sponsor_txns(t, root).collect()] == [1]
         assert [r.txn_id for r in read_published(spark, f"{root}/quarantine/sponsor_txns").collect()] == [2]
+
+
+def test_refreshed_tasks_are_numbered_after_all_earlier_ones(spark, build):
+    def completed(number, **values):
+        return {"task_id": number, "tenant_id": 1, "source": "review", "status": "Done", "completion_date": DAY, "updated_at": DAY} | values
+
+    root = fresh_path(spark, "completed")
+    tasks.publish_completed_list(build(review_tasks=[completed(n) for n in (1, 2, 3)]), 1, root)
+    later = build(review_tasks=[completed(1), completed(2, status_id=9), completed(3, status_id=9), completed(4),
+                                completed(5, completion_date=None)])
+    items = spark.createDataFrame([(3,), (4,), (5,)], "task_id long")
+    for _ in range(2):  # a repeated refresh changes nothing
+        rows = tasks.refresh_completed_items(later, 1, items, root).collect()
+        assert sorted((r.task_id, r.row_number, r.status_id) for r in rows) == [(1, 1, None), (2, 2, None), (3, 4, 9), (4, 5, None)]
+    rows = tasks.refresh_completed_items(later, 1, spark.createDataFrame([(2,)], "task_id long"), root).collect()
+    assert sorted((r.task_id, r.row_number) for r in rows) == [(1, 1), (2, 6), (3, 4), (4, 5)]
+
+
+def test_communication_statuses_are_published_where_the_open_list_keeps_them(spark, build):
+    t = build(review_tasks=[{"task_id": 1, "tenant_id": 1, "task_category": "OBA", "source": "review", "updated_at": DAY}],
+              task_activity=[{"activity_id": n, "task_id": 1, "kind": "communication", "status": s, "occurred_at": DAY}
+                             for n, s in ((1, "Open"), (2, "open "))])
+    root = fresh_path(spark, "statuses")
+    tasks.publish_communication_statuses(t, root)
+    rows = read_published(spark, f"{root}/task_lists/communication_status").collect()
+    assert sorted((r.activity_id, r.new_status, r.changed) for r in rows) == [(1, "Closed", True), (2, "open ", False)]
