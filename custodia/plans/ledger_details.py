@@ -48,12 +48,14 @@ def ledger_rows(t: Tables, start=INCEPTION_DATE) -> DataFrame:
     """Corrected, natural and synthetic rows with the codes that their details are found by.
 
     ``security_key`` leads to the security, ``flow_code`` and ``flow_source`` to the flow mapping,
-    ``text_code`` and ``text_source`` to the description of the code.
+    ``text_code`` and ``text_source`` to the description of the code. Only corrections of the
+    default flow source have a mapping.
     """
     own = ["security_key", "flow_code", "flow_source", "text_code", "text_source"]
     detail = F.when(~is_white("detail_code"), F.substring("detail_code", 1, 6)).otherwise(F.substring("txn_code", 1, 4))
     sponsor = [_by_cusip("cusip"), norm(detail), F.lit(SPONSOR_FLOW_SOURCE), norm("txn_code"), F.lit("")]
-    correction = [_by_id("security_id"), norm("txn_code"), norm("txn_source"), norm("txn_code"), F.lit(DEFAULT_FLOW_SOURCE)]
+    mapped = F.when(norm("txn_source") == DEFAULT_FLOW_SOURCE, DEFAULT_FLOW_SOURCE)
+    correction = [_by_id("security_id"), norm("txn_code"), mapped, norm("txn_code"), F.lit(DEFAULT_FLOW_SOURCE)]
     corrected = transactions_corrected_frame(
         t, start, *[c.alias(n) for c, n in zip(correction, own, strict=True)], "description_override").withColumn(
         "synthetic_open_close_flag", F.lit(0))
@@ -79,11 +81,7 @@ def with_security(rows: DataFrame, t: Tables) -> DataFrame:
 
 
 def flow_mapping(t: Tables) -> DataFrame:
-    """Mapping rows of the code dictionary, which has a fixed size, by normalised code and source.
-
-    Sponsor rows look under the sponsors' source and corrections under their own, which counts only
-    if it is the default one.
-    """
+    """Mapping rows of the code dictionary, which has a fixed size, by normalised code and source."""
     codes = t["txn_codes"].distinct().filter((norm("code_type") == "FLOW") & norm("source").isin(
         SPONSOR_FLOW_SOURCE, DEFAULT_FLOW_SOURCE))
     return codes.select(norm("code").alias("flow_code"), norm("source").alias("flow_source"), F.lit(True).alias("_mapped"),
@@ -102,10 +100,7 @@ def code_texts(t: Tables) -> DataFrame:
 
 def described(rows: DataFrame, t: Tables) -> DataFrame:
     """Add security, description and flow mapping; a row that matches several mapping rows repeats."""
-    # A correction of a sponsor's own source would otherwise meet the mapping of sponsor rows.
-    other = (F.col("trans_source") == "AIFF") & (F.col("flow_source") != DEFAULT_FLOW_SOURCE)
-    rows = with_security(rows.withColumn("flow_source", F.when(~other, F.col("flow_source"))), t)
-    rows = rows.join(F.broadcast(code_texts(t)), ["text_code", "text_source"], "left").join(
+    rows = with_security(rows, t).join(F.broadcast(code_texts(t)), ["text_code", "text_source"], "left").join(
         F.broadcast(flow_mapping(t)), ["flow_code", "flow_source"], "left")
     unmapped = {"source_code": "N/A", "source_code_description": "N/A", "reversal_code": "0"}
     return rows.withColumns({

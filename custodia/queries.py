@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import DEFAULT_REPORT_DATE, INCEPTION_DATE
 from custodia.operators.relational import conform
-from custodia.plans import (analytics, hierarchy, ingest, ledger_details, position_details, positions, summary, tasks,
-                            transactions)
+from custodia.plans import (analytics, clients, hierarchy, ingest, ledger_details, performance, position_details,
+                            positions, summary, supervision, tasks, transactions)
 from custodia.plans.common import account_as_of_dates as _account_as_of_dates
 from custodia.sinks.tables import fresh_path, materialize, output_root, write_parquet, written_by_request
 from custodia.sources.tables import Tables
@@ -294,8 +294,50 @@ def monthly_account_flows(spark: SparkSession, folder, start=INCEPTION_DATE):
     return transactions.monthly_account_flows_frame(_t(spark, folder), start)
 
 
+# ---- performance ----------------------------------------------------------------------------
+
+def year_end_alternative_values(spark: SparkSession, folder, last: int = performance.LAST_YEAR):
+    """Fair market value of every alternative investment at each year end."""
+    return performance.year_end_values_frame(_t(spark, folder), last)
+
+
+def annual_account_returns(spark: SparkSession, folder, last: int = performance.LAST_YEAR):
+    """Yearly opening value, flows, closing value and return of each external account."""
+    return performance.annual_returns_frame(_t(spark, folder), last)
+
+
+def realized_gains(spark: SparkSession, folder):
+    """Sales of alternative investments matched to the oldest units still held."""
+    return performance.realized_gains_frame(_t(spark, folder))
+
+
 # ---- monitoring -----------------------------------------------------------------------------
 
+def ledger_holdings_breaks(spark: SparkSession, folder):
+    """External accounts whose ledger and holdings disagree on their units of a security."""
+    return performance.holdings_breaks_frame(_t(spark, folder))
+
+
+def restated_ledger_months(spark: SparkSession, folder, days: int = performance.DAYS_TO_REPORT):
+    """Account months whose ledger changed after it was reported."""
+    return performance.restated_months_frame(_t(spark, folder), days)
+
+
+def client_holdings(spark: SparkSession, folder):
+    """Combined holdings of each client, security by security."""
+    return clients.client_holdings_frame(_t(spark, folder))
+
+
+def supervision_rollup(spark: SparkSession, folder, day=supervision.ROLLUP_DAY):
+    """Open, overdue and high-risk review tasks under each supervisor, through all levels."""
+    return supervision.supervision_rollup_frame(_t(spark, folder), day)
+
+
+def reviews_outside_supervision(spark: SparkSession, folder):
+    """Completed review tasks that nobody who supervises their representative signed off."""
+    return supervision.outside_reviews_frame(_t(spark, folder))
+
+
 def holdings_by_asset_class(spark: SparkSession, folder, report_date=DEFAULT_REPORT_DATE):
     return analytics.holdings_by_asset_class_frame(_t(spark, folder), report_date)
 
