@@ -15,13 +15,15 @@ def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence, columns: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the row with the greatest ``order`` values (NULL lowest).
 
+    With ``columns``, only those are returned besides the keys, and only they and ``order`` are read.
+
     Runs as an aggregation with map-side partial results, so re-sent copies collapse
     before the shuffle and a hot key never materialises all of its rows in one task.
     """
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in columns or df.columns if c not in keys]
     if not others:
         return df.select(*keys).distinct()
     ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(_cols(order))])

@@ -10,26 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.columns import norm, parse_date, ts
-from custodia.operators.relational import one_per_key
 from custodia.plans.hierarchy import rep_hierarchy_closure_frame
+from custodia.plans.tasks import latest_tasks
 from custodia.sources.tables import Tables
 
 ROLLUP_DAY = "2026-07-15"
 
 
-def _latest(t: Tables, *columns: str) -> DataFrame:
-    """Each task at its latest version, with only the columns asked for."""
-    rows = t["review_tasks"].select("task_id", "updated_at", "status", *columns)
-    return one_per_key(rows, ["task_id"], ["updated_at", "status"]).select("task_id", *columns)
-
-
 def supervision_rollup_frame(t: Tables, day=ROLLUP_DAY) -> DataFrame:
     """Open, overdue and high-risk tasks under each supervisor, at whatever depth.
 
     A supervisor's own tasks count too. The hierarchy lists each ancestor once, so a task counts once
     per supervisor even where managers form a cycle.
     """
-    tasks = _latest(t, "tenant_id", "rep_id", "due_date", "completion_date").filter("completion_date is null")
+    tasks = latest_tasks(t, "tenant_id", "rep_id", "due_date", "completion_date").filter("completion_date is null")
     risky = t["task_activity"].filter((norm("kind") == "RISK") & F.col("text").isNotNull()).select("task_id").distinct()
     tasks = tasks.join(risky.withColumn("risky", F.lit(True)), "task_id", "left")
     counts = tasks.groupBy("tenant_id", "rep_id").agg(
@@ -44,7 +38,7 @@ def supervision_rollup_frame(t: Tables, day=ROLLUP_DAY) -> DataFrame:
 
 def outside_reviews_frame(t: Tables) -> DataFrame:
     """Completed tasks signed off by nobody, by their own representative or by someone who doesn't supervise them."""
-    tasks = _latest(t, "tenant_id", "rep_id", "reviewed_by", "completion_date", "supervisor_rep_id").filter(
+    tasks = latest_tasks(t, "tenant_id", "rep_id", "reviewed_by", "completion_date", "supervisor_rep_id").filter(
         "completion_date is not null")
     managers = t["reps"].select("rep_id", "manager_id")
     own = F.when(F.length(F.trim("supervisor_rep_id")) > 0, F.col("supervisor_rep_id"))

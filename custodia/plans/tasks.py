@@ -32,15 +32,17 @@ def check_tenant(tenant: int) -> int:
     return tenant
 
 
-def latest_tasks(t: Tables, before=None) -> DataFrame:
+def latest_tasks(t: Tables, *columns: str, before=None) -> DataFrame:
     """Each task at its latest version (latest updated_at, then greatest status).
 
+    Returns task_id and ``columns``, or all columns if none are named.
+
     ``before`` restricts the versions to those updated earlier than that time.
     """
     rt = t["review_tasks"]
     if before is not None:
         rt = rt.filter(F.col("updated_at") < ts(parse_date(before)))
-    return one_per_key(rt, ["task_id"], ["updated_at", "status"])
+    return one_per_key(rt, ["task_id"], ["updated_at", "status"], columns)
 
 
 def activity(t: Tables, kind: str) -> DataFrame:
@@ -105,7 +107,7 @@ def task_notes_frame(t: Tables) -> DataFrame:
 
 
 def task_approvals_frame(t: Tables) -> DataFrame:
-    done = latest_tasks(t).filter(F.col("completion_date").isNotNull()).select("task_id")
+    done = latest_tasks(t, "completion_date").filter(F.col("completion_date").isNotNull()).select("task_id")
     return done.join(latest_approvals(t), "task_id", "left").select(
         "task_id", F.when(F.col("_has_approval"), F.col("approval_status"))
         .otherwise(F.lit(DEFAULT_APPROVAL)).alias("approval_status"), "reviewer_name")
@@ -141,13 +143,13 @@ def with_account_holders(tasks: DataFrame, t: Tables) -> DataFrame:
 
 
 def task_account_holders_frame(t: Tables) -> DataFrame:
-    return with_account_holders(latest_tasks(t).select("task_id", "account_number"), t).select(
+    return with_account_holders(latest_tasks(t, "account_number"), t).select(
         "task_id", "name1", "name2", "name3", "name4", "name5", "name6", "street_address1", "street_address2",
         "city", "state", "zip", "client_phone", "tax_id", "birth_date", "is_ssn")
 
 
 def task_group_info_frame(t: Tables) -> DataFrame:
-    return with_account_holders(latest_tasks(t).select("task_id", "account_number"), t).select(
+    return with_account_holders(latest_tasks(t, "account_number"), t).select(
         "task_id", "group_id", "customer_account_id", "account_name")
 
 
@@ -159,7 +161,7 @@ def requires_approval(high_risk: Column, use_risk: bool = True) -> Column:
 
 
 def task_requires_approval_frame(t: Tables, use_risk: bool = True) -> DataFrame:
-    open_ = latest_tasks(t).filter(F.col("completion_date").isNull())
+    open_ = latest_tasks(t, "completion_date", "type_requires_approval").filter(F.col("completion_date").isNull())
     risk = task_high_risk_frame(t).select("task_id", "is_high_risk")
     return open_.join(risk, "task_id", "left").select(
         "task_id", requires_approval(F.col("is_high_risk"), use_risk).alias("requires_approval"))
@@ -170,7 +172,7 @@ def data_missing() -> Column:
 
 
 def task_data_missing_frame(t: Tables) -> DataFrame:
-    return latest_tasks(t).select("task_id", data_missing().alias("data_missing"))
+    return latest_tasks(t, "account_number", "client_name", "rep_id", "branch_id").select("task_id", data_missing().alias("data_missing"))
 
 
 def with_supervisor_backfill(tasks: DataFrame, t: Tables) -> DataFrame:
@@ -187,7 +189,7 @@ def with_supervisor_backfill(tasks: DataFrame, t: Tables) -> DataFrame:
 
 
 def supervisor_backfill_frame(t: Tables) -> DataFrame:
-    return with_supervisor_backfill(latest_tasks(t).select("task_id", "rep_id", "supervisor_rep_id"), t).select(
+    return with_supervisor_backfill(latest_tasks(t, "rep_id", "supervisor_rep_id"), t).select(
         "task_id", "supervisor_rep_id", "backfilled")
 
 
@@ -198,7 +200,8 @@ def auto_approval(high_risk: Column) -> Column:
 
 
 def auto_approval_frame(t: Tables) -> DataFrame:
-    open_ = latest_tasks(t).filter(F.col("completion_date").isNull() & (F.col("tenant_id") == 1))
+    open_ = latest_tasks(t, "completion_date", "tenant_id", "task_category").filter(
+        F.col("completion_date").isNull() & (F.col("tenant_id") == 1))
     risk = task_high_risk_frame(t).select("task_id", "is_high_risk")
     return open_.join(risk, "task_id", "left").select("task_id",
                                                       auto_approval(F.col("is_high_risk")).alias("approval_status"))
@@ -225,31 +228,32 @@ def with_new_account_patch(tasks: DataFrame, t: Tables, types=NEW_ACCOUNT_TYPES)
 
 
 def new_account_patch_frame(t: Tables, types=NEW_ACCOUNT_TYPES) -> DataFrame:
-    tasks = latest_tasks(t).filter(F.col("task_type_id").isin(*types))
-    return with_new_account_patch(tasks.select("task_id", "task_type_id", "account_id", "account_number",
-                                               "client_name"), t, types).select("task_id", "account_number",
-                                                                                 "client_name")
+    tasks = latest_tasks(t, "task_type_id", "account_id", "account_number", "client_name").filter(
+        F.col("task_type_id").isin(*types))
+    return with_new_account_patch(tasks, t, types).select("task_id", "account_number", "client_name")
 
 
 def task_display_text_frame(t: Tables) -> DataFrame:
-    return latest_tasks(t).filter(F.col("completion_date").isNull()).select(
+    return latest_tasks(t, "completion_date", "task_type_description").filter(F.col("completion_date").isNull()).select(
         "task_id", F.substring("task_type_description", 1, DISPLAY_TEXT_CHARS).alias("display_text"))
 
 
 def task_row_numbers_frame(t: Tables, tenant: int = 1) -> DataFrame:
-    open_ = latest_tasks(t).filter(F.col("completion_date").isNull() & (F.col("tenant_id") == tenant))
+    open_ = latest_tasks(t, "completion_date", "tenant_id").filter(
+        F.col("completion_date").isNull() & (F.col("tenant_id") == tenant))
     return assign_row_numbers(open_.select("task_id"), "task_id").select("task_id", "row_number")
 
 
 def review_task_base_frame(t: Tables, tenant: int = 1) -> DataFrame:
-    tasks = latest_tasks(t).filter((F.col("source") == "review") & (F.col("tenant_id") == tenant))
+    tasks = latest_tasks(t, "source", "tenant_id", "task_type_id", "task_type_description", "status_id", "status",
+                         "completion_date", "updated_at").filter((F.col("source") == "review") & (F.col("tenant_id") == tenant))
     return tasks.select("task_id", "tenant_id", "task_type_id", "task_type_description", "status_id", "status",
                         F.col("completion_date").isNull().alias("is_open"), "updated_at")
 
 
 def product_switch_tasks_frame(t: Tables) -> DataFrame:
-    tasks = latest_tasks(t).filter((F.col("tenant_id") == 1) & F.col("source").isin(*SWITCH_SOURCES)
-                                   & F.col("completion_date").isNull())
+    tasks = latest_tasks(t, "tenant_id", "source", "completion_date", "account_number", "rep_id").filter(
+        (F.col("tenant_id") == 1) & F.col("source").isin(*SWITCH_SOURCES) & F.col("completion_date").isNull())
     return tasks.select("task_id", "source", F.lit(SWITCH_TASK_TYPE).alias("task_type_id"), "account_number",
                         "rep_id")
 
@@ -264,7 +268,8 @@ def shared_rep_expansion_frame(t: Tables) -> DataFrame:
     members = reps.join(sizes, "master_id").select(F.col("master_id").alias("_m"),
                                                    F.col("rep_id").alias("member_rep_id"))
     task_master = reps.select(F.col("rep_id").alias("_t_rep"), F.col("master_id").alias("_t_master"))
-    open_ = latest_tasks(t).filter(F.col("completion_date").isNull() & (F.col("tenant_id") == 1))
+    open_ = latest_tasks(t, "completion_date", "tenant_id", "rep_id").filter(
+        F.col("completion_date").isNull() & (F.col("tenant_id") == 1))
     j = (open_.join(F.broadcast(task_master), open_["rep_id"] == F.col("_t_rep"))
          .join(F.broadcast(members), F.col("_t_master") == F.col("_m")))
     return j.select("task_id", F.col("_t_master").alias("shared_rep_id"), "member_rep_id").distinct()
@@ -342,7 +347,7 @@ def completed_task_rows(t: Tables, tenant: int, before=None) -> DataFrame:
     ``before`` builds the list as it stood before that time (task versions updated earlier only).
     """
     check_tenant(tenant)
-    tasks = latest_tasks(t, before).filter((F.col("tenant_id") == tenant) & (F.col("source") == "review")
+    tasks = latest_tasks(t, before=before).filter((F.col("tenant_id") == tenant) & (F.col("source") == "review")
                                            & F.col("completion_date").isNotNull())
     tasks = with_account_holders(tasks, t)
     tasks = (tasks.join(task_notes_frame(t), "task_id", "left").join(task_coa_reasons_frame(t), "task_id", "left")
@@ -379,7 +384,7 @@ def task_description_override_frame(t: Tables, overrides: dict | None = None) ->
     in the plan, so this is a projection of the latest task versions.
     """
     overrides = DESCRIPTION_OVERRIDES if overrides is None else overrides
-    tasks = latest_tasks(t)
+    tasks = latest_tasks(t, "tenant_id", "task_type_id", "task_category", "task_type_description")
     hit = F.lit(False)
     text = F.lit(None).cast("string")
     for tenant, (category, description) in sorted(overrides.items()):
@@ -499,7 +504,7 @@ def publish_communication_statuses(t: Tables, root: str) -> DataFrame:
 
 def changed_items(t: Tables, since) -> DataFrame:
     """task_ids whose latest version was updated at or after ``since``."""
-    return latest_tasks(t).filter(F.col("updated_at") >= ts(parse_date(since))).select("task_id")
+    return latest_tasks(t, "updated_at").filter(F.col("updated_at") >= ts(parse_date(since))).select("task_id")
 
 
 def publish_supervisor_snapshot(t: Tables, root: str) -> DataFrame:
