@@ -151,10 +151,13 @@ def mixture(docs: DataFrame, domains: Domains, weights: dict[str, float], budget
 
     ``budget`` is the total of expected tokens, by default that of the corpus. Returns doc_id,
     n_tokens, posteriors, rate and copies: the rate rounded up or down by the hash of doc_id, so that
-    it holds on average. Wordless texts count no tokens. Domains without a weight get none.
+    it holds on average. Wordless texts count no tokens. Domains without a weight get none; weights
+    that name no known domain raise an error.
     """
     members = stored(memberships(docs, domains), "memberships")
     wanted = np.array([weights.get(name, 0.0) for name in domains.names])
+    if not wanted.sum() > 0:
+        raise ValueError(f"no weight is given for any of the domains {list(domains.names)}")
     total = totals(members, F.lit(1.0), len(wanted)).sum() if budget is None else budget
     return with_copies(members.withColumn("rate", fit_rates(members, wanted / wanted.sum() * total)))
 

@@ -114,6 +114,8 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(make_docs):
     r = random.Random(4)
     docs = {i: prose(r, r.randrange(2000)) for i in range(3000)} | {i: "the same long text " * 20 for i in range(3000, 4500)}
     docs |= {5000: "x" * 9000, 5001: "twin" * 40, 5002: "twin" * 40, 5003: ""}
+    large = range(7000, 7100)  # a quarter of a shard
+    docs |= dict.fromkeys(large, "a group that fits into a shard " * 40)
     rows = sharding.shard(make_docs(docs, [(6000, None)]), shards=8).collect()
     assert {x.doc_id: (x.size, x.text_crc32) for x in rows} == {
         k: (len(v.encode()) + 16, zlib.crc32(v.encode())) for k, v in (docs | {6000: ""}).items()}
@@ -124,7 +126,7 @@ def test_shards_are_even_gapless_and_keep_equal_texts_together(make_docs):
     assert len(size) == 8 and max(size.values()) < 1.01 * min(size.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     at = {x.doc_id: x.shard for x in rows}
-    assert at[5001] == at[5002]
+    assert at[5001] == at[5002] and len({at[i] for i in large}) == 1
 
 
 def plain_removal(docs):
