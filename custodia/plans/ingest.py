@@ -1,9 +1,8 @@
 """Feed loading: read with declared schemas, quarantine unusable rows, collapse re-sent rows, upsert by key.
 
 Each loader returns ``(clean, quarantine)`` lazily; ``load_*`` functions write them.
-Clean tables are published as new versions that merge the previous version with the new
-load by key, so re-running a load after a stop gives the same table (no duplicates) and
-readers never see a half-written table.
+A load is merged by key into the parts of the clean table that it touches, so re-running it
+after a stop gives the same table (no duplicates) and readers never see a half-written one.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 
 from custodia.functions.columns import HOUSE_LOCATIONS, KNOWN_LOCATIONS, NETWORKED_LOCATIONS
 from custodia.operators.relational import one_per_key
-from custodia.sinks.tables import publish, read_published, upsert
+from custodia.sinks.parts import PART, merge_rows, with_part
+from custodia.sinks.tables import publish
 from custodia.sources.tables import Tables
 
 ACTIVITY_KINDS = ("note", "communication", "approval", "risk", "coa_reason")
 KNOWN_TENANTS = (1, 3)
-ACCOUNT_LOOKUP_BUCKETS = 64
 
 
 def _quarantine(df: DataFrame, reason) -> DataFrame:
@@ -116,42 +115,31 @@ def security_versions_checked(t: Tables) -> DataFrame:
 
 # ---- writers --------------------------------------------------------------------------------
 
-def _merge_publish(spark, table_root: str, changes: DataFrame, keys, order, **layout) -> DataFrame:
-    previous = read_published(spark, table_root)
-    merged = upsert(previous, changes, keys, order)
-    return publish(merged, table_root, **layout)
-
-
-def _set_aside(spark, root: str, table: str, bad: DataFrame) -> None:
+def _set_aside(root: str, table: str, bad: DataFrame) -> None:
     """Add unusable rows to the table's quarantine, each distinct row once however often it is loaded."""
-    path = f"{root}/quarantine/{table}"
-    previous = read_published(spark, path)
-    publish((bad if previous is None else previous.unionByName(bad)).distinct(), path)
+    merge_rows(with_part(bad, bad.columns), f"{root}/quarantine/{table}", [*bad.columns, PART], [])
 
 
 def load_accounts(t: Tables, root: str) -> DataFrame:
     clean, bad = accounts_clean(t)
-    _set_aside(t.spark, root, "accounts", bad)
-    return _merge_publish(t.spark, f"{root}/accounts", clean, ["account_id", "location_code"],
-                          ["updated_at", "as_of_date"], sort_within=["account_id"])
+    _set_aside(root, "accounts", bad)
+    return merge_rows(with_part(clean, ["account_id"]), f"{root}/accounts", ["account_id", "location_code"],
+                      ["updated_at", "as_of_date"], sort_within=["account_id"])
 
 
 def load_holdings(t: Tables, root: str) -> DataFrame:
-    """Clean holdings laid out in owner-account buckets, sorted by owner within each file."""
+    """Clean holdings in parts by owner account, sorted by owner within each file."""
     clean, bad = holdings_clean(t)
-    _set_aside(t.spark, root, "holdings", bad)
-    clean = clean.withColumn("owner_bucket", F.pmod(F.xxhash64("owner_account_id"), F.lit(ACCOUNT_LOOKUP_BUCKETS)))
-    return _merge_publish(t.spark, f"{root}/holdings", clean, ["position_id"], ["loaded_at", "quantity"],
-                          partition_by=["owner_bucket"],
-                          sort_within=["owner_account_id", "position_id"])
+    _set_aside(root, "holdings", bad)
+    return merge_rows(with_part(clean, ["owner_account_id"]), f"{root}/holdings", ["position_id"],
+                      ["loaded_at", "quantity"], sort_within=["owner_account_id", "position_id"], moves=True)
 
 
 def load_task_activity(t: Tables, root: str) -> DataFrame:
     clean, bad = task_activity_clean(t)
-    _set_aside(t.spark, root, "task_activity", bad)
-    previous = read_published(t.spark, f"{root}/task_activity")
-    merged = upsert(previous, clean, ["activity_id"], ["occurred_at", "text"]).repartitionByRange("task_id")
-    return publish(merged, f"{root}/task_activity", sort_within=["task_id", "occurred_at"])
+    _set_aside(root, "task_activity", bad)
+    return merge_rows(with_part(clean, ["task_id"]), f"{root}/task_activity", ["activity_id"], ["occurred_at", "text"],
+                      sort_within=["task_id", "occurred_at"], moves=True)
 
 
 def load_security_prices(t: Tables, root: str) -> DataFrame:
@@ -163,14 +151,11 @@ def load_security_prices(t: Tables, root: str) -> DataFrame:
 
 def load_sponsor_txns(t: Tables, root: str) -> DataFrame:
     clean, bad, corrections = sponsor_txns_clean(t)
-    _set_aside(t.spark, root, "sponsor_txns", bad)
+    _set_aside(root, "sponsor_txns", bad)
     month = F.date_format("activity_date", "yyyy-MM")
-    out = _merge_publish(t.spark, f"{root}/sponsor_txns", clean.withColumn("activity_month", month), ["txn_id"],
-                         ["loaded_at", "amount"], partition_by=["activity_month"], sort_within=["txn_id"])
-    previous = read_published(t.spark, f"{root}/txn_corrections")
-    merged = corrections if previous is None else previous.unionByName(corrections).distinct()
-    publish(merged, f"{root}/txn_corrections")
-    return out
+    merge_rows(with_part(corrections, ["txn_key"]), f"{root}/txn_corrections", [*corrections.columns, PART], [])
+    return merge_rows(clean.withColumn("activity_month", month), f"{root}/sponsor_txns", ["txn_id"],
+                      ["loaded_at", "amount"], "activity_month", ["txn_id"], moves=True)
 
 
 def load_security_versions(t: Tables, root: str) -> DataFrame:
@@ -183,6 +168,6 @@ def load_security_versions(t: Tables, root: str) -> DataFrame:
 
 def load_review_tasks(t: Tables, root: str) -> DataFrame:
     clean, bad = review_tasks_clean(t)
-    _set_aside(t.spark, root, "review_tasks", bad)
-    return _merge_publish(t.spark, f"{root}/review_tasks", clean, ["task_id"], ["updated_at", "status"],
-                          sort_within=["task_id"])
+    _set_aside(root, "review_tasks", bad)
+    return merge_rows(with_part(clean, ["task_id"]), f"{root}/review_tasks", ["task_id"], ["updated_at", "status"],
+                      sort_within=["task_id"])

@@ -445,15 +445,16 @@ def publish_completed_list(t: Tables, tenant: int, root: str, before=None) -> Da
     """Build the completed list of a tenant (as of ``before`` when given) and publish it."""
     import datetime as _dt
 
-    from custodia.sinks.tables import publish
+    from custodia.sinks.parts import PART, publish_parts, with_part
 
     check_tenant(tenant)
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     rows = numbered(completed_task_rows(t, tenant, before), REFRESHED_LIST_SCHEMA)
     table_root = f"{root}/task_lists/completed"
-    table = publish(_tenant_replaced(t, table_root, tenant, rows), table_root, sort_within=["task_id"])
+    merged = _tenant_replaced(t, table_root, tenant, with_part(rows, ["task_id"]))
+    table = publish_parts(merged, table_root, sort_within=["task_id"])
     _stamp_run(t, root, "completed", tenant, started)
-    return table.filter(F.col("tenant_id") == tenant)
+    return table.filter(F.col("tenant_id") == tenant).drop(PART)
 
 
 def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str) -> DataFrame:
@@ -464,7 +465,8 @@ def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str)
     refresh again starts from that number and gives the same table. Items that are no longer
     completed drop out.
     """
-    from custodia.sinks.tables import publish, read_published
+    from custodia.sinks.parts import PART, replace_rows
+    from custodia.sinks.tables import read_published
 
     check_tenant(tenant)
     table_root = f"{root}/task_lists/completed"
@@ -474,7 +476,6 @@ def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str)
     previous = _conform(previous, REFRESHED_LIST_SCHEMA)
     keys = items.select("task_id").distinct()
     mine = previous.filter(F.col("tenant_id") == tenant)
-    kept = mine.join(keys, "task_id", "left_anti")
     last = mine.agg(F.max("numbered_after")).scalar()
     # The list's rows of these items are exactly those of the last refresh: it is being repeated.
     items_here = mine.join(keys.withColumn("_item", F.lit(True)), "task_id", "left")
@@ -482,10 +483,9 @@ def refresh_completed_items(t: Tables, tenant: int, items: DataFrame, root: str)
     top = items_here.agg(F.coalesce(F.when(~differs, last), F.max("row_number"), F.lit(0)).alias("numbered_after"))
     rebuilt = completed_task_rows(t, tenant).join(keys, "task_id", "left_semi")
     rebuilt = _numbered_after(rebuilt, top)
-    merged = previous.filter(F.col("tenant_id") != tenant).unionByName(kept).unionByName(
-        rebuilt.select(*previous.columns))
-    return publish(merged.repartitionByRange("task_id"), table_root, sort_within=["task_id"]).filter(
-        F.col("tenant_id") == tenant)
+    touched = keys.withColumn("tenant_id", F.lit(tenant))
+    table = replace_rows(touched, rebuilt, table_root, ["tenant_id", "task_id"], by=["task_id"], sort_within=["task_id"])
+    return table.filter(F.col("tenant_id") == tenant).drop(PART)
 
 
 def _numbered_after(rows: DataFrame, top: DataFrame) -> DataFrame:

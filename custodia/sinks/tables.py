@@ -13,12 +13,13 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from custodia.operators.relational import one_per_key
 from custodia.session import ensure_checkpoint_dir
 
 POINTER = "_CURRENT"
+LOAD = "_load"  # folder level that tells the loads of a table's part apart
 OUTPUT_DIR_KEY = "custodia.output.dir"
 
 
@@ -83,8 +84,8 @@ def _pointers(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(pattern) or [])
 
 
-def _published(spark: SparkSession, table_root: str) -> list[str] | None:
-    """Folder and schema of the published version."""
+def _published(spark: SparkSession, table_root: str) -> list[str | None] | None:
+    """Folder and schema of the published version, and the loads of its parts if it has any."""
     pointers = _pointers(spark, table_root)
     if not pointers:
         return None
@@ -93,13 +94,26 @@ def _published(spark: SparkSession, table_root: str) -> list[str] | None:
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return [reader.readLine(), reader.readLine()]
+        return [reader.readLine(), reader.readLine(), reader.readLine()]
     finally:
         stream.close()
 
 
-def switch_readers(spark: SparkSession, table_root: str, version: str, schema: StructType) -> None:
-    """Make a completely written version the published one.
+def published_parts(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """The load that wrote each part of a table, by the part's folder name."""
+    found = _published(spark, table_root)
+    return json.loads(found[2]) if found and found[2] else {}
+
+
+def written_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that hold the ones matching ``pattern``."""
+    fs, jpath = _fs(spark, pattern)
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(jpath) or [])
+
+
+def switch_readers(spark: SparkSession, table_root: str, version: str, schema: StructType,
+                   parts: dict[str, str] | None = None) -> None:
+    """Make a completely written version the published one; ``parts`` names the load of each part.
 
     The pointer is written under another name and then renamed to the next number. Earlier
     pointers stay, so at any moment readers find a whole one.
@@ -110,7 +124,8 @@ def switch_readers(spark: SparkSession, table_root: str, version: str, schema: S
     fs, written = _fs(spark, f"{root}/_next-{uuid.uuid4().hex}")
     out = fs.create(written, False)
     try:
-        out.write(bytearray(f"{version}\n{schema.json()}\n".encode()))
+        listed = "" if parts is None else f"{json.dumps(parts)}\n"
+        out.write(bytearray(f"{version}\n{schema.json()}\n{listed}".encode()))
     finally:
         out.close()
     _, pointer = _fs(spark, f"{root}/{POINTER}-{number:012d}")
@@ -125,8 +140,18 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The published version of a table, or None before the first publish."""
     found = _published(spark, table_root)
-    return spark.read.schema(StructType.fromJson(json.loads(found[1]))).parquet(found[0]) if found else None
+    if found is None:
+        return None
+    folder, schema = found[0], StructType.fromJson(json.loads(found[1]))
+    if found[2] is None:
+        return spark.read.schema(schema).parquet(folder)
+    paths = [f"{folder}/{name}/{LOAD}={load}" for name, load in json.loads(found[2]).items()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(StructType(schema.fields).add(LOAD, StringType())).option("basePath", folder).parquet(
+        *paths).select(*schema.names)
 
 
 def write_version(df: DataFrame, table_root: str, partition_by: Sequence[str] = (),
