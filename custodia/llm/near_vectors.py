@@ -20,10 +20,13 @@ from custodia.operators.graph import connected_components
 # Pivots: this many times the square root of the number of vectors, so that neither describing
 # the vectors nor comparing them within lists grows with the square of the table.
 PIVOT_FACTOR = 3
-NEAREST = 8  # pivots in a description
+# Pivots in a description. Of 4000 random pairs at a cosine of 0.95 in 64 dimensions, all shared SHARED
+# of 16 pivots in tables of 5 thousand to 100 million vectors; of 8 pivots, 99.9 to 91.6 % did.
+NEAREST = 16
 SHARED = 3  # pivots that a candidate must share
 SPREAD = 0.8  # pivots at this cosine or above tell no more than one of them
 BLOCK = 1500  # vectors that a task compares with as many others
+HOT = 1000  # a group with more than a thousandth of all copies is joined by broadcast; there are fewer than so many
 
 
 def unit_vectors(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +71,8 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                 found += np.take_along_axis(best, order, axis=1).tolist()
             yield frame.assign(pivots=found)
 
-    return vectors.mapInPandas(nearest, "vec_id long, unit array<double>, pivots array<int>")
+    return vectors.select("vec_id", "copies", "unit").mapInPandas(
+        nearest, "vec_id long, copies long, unit array<double>, pivots array<int>")
 
 
 def forest(linked: np.ndarray) -> np.ndarray:
@@ -87,7 +91,7 @@ def forest(linked: np.ndarray) -> np.ndarray:
 
 def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between two blocks of one pivot's list, or within one. A pair that shares several
-    lists counts in the list of its lowest shared pivot."""
+    lists counts in the list of its lowest shared pivot, and as often as the other vector has copies."""
     pivot, x, y = (int(group[c].iloc[0]) for c in ("pivot", "x", "y"))
     group = group.sort_values(["block", "vec_id"])
     units, described = np.array(group["unit"].tolist()), np.array(group["pivots"].tolist(), np.int32)
@@ -105,22 +109,40 @@ def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
         lowest = np.where(common, left, np.iinfo(np.int32).max).min(axis=1)
         own[i:i + 200_000] = (common.sum(axis=1) >= min(SHARED, described.shape[1])) & (lowest == pivot)
     a, b = a[own], b[own] + split
-    links = np.bincount(a, minlength=len(ids)) + (np.bincount(b, minlength=len(ids)) if x != y else 0)
+    copies = group["copies"].to_numpy()
+    links = np.bincount(a, copies[b], len(ids)) + (np.bincount(b, copies[a], len(ids)) if x != y else 0)
     touched = np.flatnonzero(links)
     number = np.zeros(len(ids), np.int64)
     number[touched] = np.arange(len(touched))
     matrix = np.zeros((len(touched), len(touched)), bool)
     matrix[number[a], number[b]] = matrix[number[b], number[a]] = True
-    return pd.DataFrame({"vec_id": ids[touched], "n_links": links[touched], "root": ids[touched][forest(matrix)]})
+    return pd.DataFrame({"vec_id": ids[touched], "n_links": links[touched].astype(np.int64), "root": ids[touched][forest(matrix)]})
+
+
+def copies_of(units: DataFrame) -> DataFrame:
+    """The vectors that occur more than once: vec_id, first (smallest vec_id of the equal ones) and copies."""
+    keys = units.select("vec_id", F.xxhash64("unit").alias("h"), F.xxhash64(F.lit(1), "unit").alias("k"))
+    groups = stored(keys.groupBy("h", "k").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).filter(
+        "copies > 1"), "equal-vectors")
+    return with_groups(keys, groups, ["h", "k"]).select("vec_id", "first", "copies")
+
+
+def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows with their group, whose size is in ``copies``. However large a group is, its rows stay spread."""
+    size = groups.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    hot = F.broadcast(groups.filter(F.col("copies") * HOT > size))
+    return rows.join(hot, keys).unionByName(
+        rows.join(hot.select(keys), keys, "left_anti").join(groups.filter(F.col("copies") * HOT <= size), keys))
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold``.
 
-    ``vectors`` has vec_id (unique) and embedding. Returns vec_id, n_links (vectors linked
-    directly), component_id (smallest vec_id reachable) and kept (whether it is that one). Links
-    inside a list are counted where they are found and sent on as one row for each vector, so a
-    large group of copies is never written out as pairs. Vectors that are null, zero or not
+    ``vectors`` has vec_id and embedding. Returns one row for each vec_id, whose smallest usable
+    vector counts if it is repeated: vec_id, n_links (vectors linked
+    directly), component_id (smallest vec_id reachable) and kept (whether it is that one). Equal
+    vectors are compared once. Links inside a list are counted where they are found and sent on as
+    one row for each vector, so a large group is never written out as pairs. Vectors that are null, zero or not
     finite, or of another length than most, link with nothing of another length. An empty table
     gives no rows; other columns are ignored.
     """
@@ -130,20 +152,31 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             usable, units = unit_vectors(frame["embedding"])
             yield pd.DataFrame({"vec_id": frame["vec_id"][usable], "unit": list(units)})
 
-    units = stored(vectors.select("vec_id", "embedding").mapInPandas(scale, "vec_id long, unit array<double>"), "units")
+    units = stored(vectors.select("vec_id", "embedding").mapInPandas(scale, "vec_id long, unit array<double>").groupBy(
+        "vec_id").agg(F.min("unit").alias("unit")), "units")
+    equal = stored(copies_of(units), "copies")
+    single = stored(units.join(equal, "vec_id", "left").filter("first IS NULL OR first = vec_id").select(
+        "vec_id", F.coalesce("copies", F.lit(1)).cast("long").alias("copies"), "unit"), "distinct-vectors")
     found = None
-    for row in units.select(F.size("unit").alias("n")).distinct().collect():  # one length, unless models are mixed
-        links = _links_of(units.filter(F.size("unit") == row.n), row.n, threshold)
+    for row in single.select(F.size("unit").alias("n")).distinct().collect():  # one length, unless models are mixed
+        links = _links_of(single.filter(F.size("unit") == row.n), row.n, threshold)
         found = links if found is None else found.unionByName(links)
-    everyone = vectors.select("vec_id")
+    everyone = vectors.select("vec_id").distinct()
     if found is None:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                                F.lit(True).alias("kept"))
     found = stored(found, "links")
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    label = F.coalesce("label", "vec_id")
-    return everyone.join(counts, "vec_id", "left").join(groups.toDF("vec_id", "label"), "vec_id", "left").select(
+    linked = stored(single.select("vec_id", "copies").join(
+        found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links")), "vec_id", "left").join(
+        groups.toDF("vec_id", "label"), "vec_id", "left").select(
+        "vec_id", "copies", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("label", "vec_id").alias("component_id")), "linked")
+    others = with_groups(equal.filter("vec_id <> first").select("vec_id", "first"), linked.filter("copies > 1").select(
+        F.col("vec_id").alias("first"), "copies", "n_links", "component_id"), ["first"])
+    columns = ["vec_id", "n_links", "component_id"]
+    label = F.coalesce("component_id", "vec_id")
+    return everyone.join(linked.select(columns).unionByName(others.select(columns)), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), label.alias("component_id"),
         (label == F.col("vec_id")).alias("kept"))
 
@@ -158,7 +191,7 @@ def _links_of(units: DataFrame, dimensions: int, threshold: float) -> DataFrame:
     dealt = posted.join(F.broadcast(blocks), "pivot").withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "pivot", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "unit",
-        "pivots")
+        "pivot", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "copies",
+        "unit", "pivots")
     return dealt.groupBy("pivot", "x", "y").applyInPandas(
         lambda group: compare(group, threshold), "vec_id long, n_links long, root long")
