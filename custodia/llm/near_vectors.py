@@ -20,36 +20,38 @@ from custodia.operators.graph import connected_components
 # Pivots: this many times the square root of the number of vectors, so that neither describing
 # the vectors nor comparing them within lists grows with the square of the table.
 PIVOT_FACTOR = 3
-# Pivots in a description. Of 4000 random pairs at a cosine of 0.95 in 64 dimensions, all shared SHARED
-# of 16 pivots in tables of 5 thousand to 100 million vectors; of 8 pivots, 99.9 to 91.6 % did.
-NEAREST = 16
-SHARED = 3  # pivots that a candidate must share
+# Pivots in a description, and how many of them a candidate must share. Of 6000 random pairs at a cosine
+# of 0.95 in 64 dimensions, at least 99.9 % did in tables of 5 thousand to 100 million vectors.
+NEAREST = 12
+SHARED = 2
 SPREAD = 0.8  # pivots at this cosine or above tell no more than one of them
 BLOCK = 1500  # vectors that a task compares with as many others
 HOT = 1000  # a group with more than a thousandth of all copies is joined by broadcast; there are fewer than so many
 
 
-def unit_vectors(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors are usable, and those scaled to length 1 in double precision. Null, empty and
-    zero vectors and those with a null or non-finite component are not."""
-    usable = np.zeros(len(column), bool)
-    units = []
+def usable(column: pd.Series) -> np.ndarray:
+    """Which vectors can be compared: none that is null, empty or zero or has a null or non-finite component."""
+    found = np.zeros(len(column), bool)
     for i, vector in enumerate(column):
-        x = np.asarray([] if vector is None else vector, np.float64)
-        top = np.abs(x).max() if len(x) and np.isfinite(x).all() else 0.0
-        if top > 0:
-            x = x / top
-            units.append(x / math.sqrt(x @ x))
-            usable[i] = True
-    return usable, np.array(units)
+        if vector is not None and len(vector):
+            x = np.asarray(vector, np.float64)
+            found[i] = np.isfinite(x).all() and x.any()
+    return found
+
+
+def unit_vectors(column: pd.Series) -> np.ndarray:
+    """Usable vectors of one length, scaled to length 1 in double precision."""
+    x = np.array(column.tolist(), np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)  # squares of very large or small components would overflow
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
 def choose_pivots(vectors: DataFrame, dimensions: int) -> np.ndarray:
     """Pivots drawn from the vectors by hash, without those close to an earlier one: copies would
     take each other's place at random. Only as many as the square root asks for are collected."""
     n = max(NEAREST, math.ceil(PIVOT_FACTOR * math.sqrt(vectors.count())))
-    rows = vectors.filter(F.size("unit") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toPandas()
-    drawn = np.array(rows["unit"].tolist()).reshape(-1, dimensions)
+    rows = vectors.filter(F.size("vector") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).toPandas()
+    drawn = unit_vectors(rows["vector"])
     apart = [not (drawn[:i] @ drawn[i] >= SPREAD).any() for i in range(len(drawn))]
     return drawn[np.array(apart, bool)]
 
@@ -64,15 +66,15 @@ def describe(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                 continue
             found = []
             for i in range(0, len(frame), 2000):
-                closeness = np.array(frame["unit"].iloc[i:i + 2000].tolist()) @ shared.value.T
+                closeness = unit_vectors(frame["vector"].iloc[i:i + 2000]) @ shared.value.T
                 k = min(NEAREST, closeness.shape[1])
                 best = np.argpartition(-closeness, k - 1, axis=1)[:, :k]
                 order = np.argsort(-np.take_along_axis(closeness, best, axis=1), axis=1, kind="stable")
                 found += np.take_along_axis(best, order, axis=1).tolist()
             yield frame.assign(pivots=found)
 
-    return vectors.select("vec_id", "copies", "unit").mapInPandas(
-        nearest, "vec_id long, copies long, unit array<double>, pivots array<int>")
+    return vectors.select("vec_id", "copies", "vector").mapInPandas(
+        nearest, f"vec_id long, copies long, vector {dict(vectors.dtypes)['vector']}, pivots array<int>")
 
 
 def forest(linked: np.ndarray) -> np.ndarray:
@@ -94,7 +96,7 @@ def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     lists counts in the list of its lowest shared pivot, and as often as the other vector has copies."""
     pivot, x, y = (int(group[c].iloc[0]) for c in ("pivot", "x", "y"))
     group = group.sort_values(["block", "vec_id"])
-    units, described = np.array(group["unit"].tolist()), np.array(group["pivots"].tolist(), np.int32)
+    units, described = unit_vectors(group["vector"]), np.array(group["pivots"].tolist(), np.int32)
     block, ids = group["block"].to_numpy(), group["vec_id"].to_numpy()
     split = int(np.searchsorted(block, x, "right")) if x != y else 0
     rows, columns = (slice(0, split), slice(split, None)) if x != y else (slice(None), slice(None))
@@ -121,7 +123,7 @@ def compare(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 def copies_of(units: DataFrame) -> DataFrame:
     """The vectors that occur more than once: vec_id, first (smallest vec_id of the equal ones) and copies."""
-    keys = units.select("vec_id", F.xxhash64("unit").alias("h"), F.xxhash64(F.lit(1), "unit").alias("k"))
+    keys = units.select("vec_id", F.xxhash64("vector").alias("h"), F.xxhash64(F.lit(1), "vector").alias("k"))
     groups = stored(keys.groupBy("h", "k").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).filter(
         "copies > 1"), "equal-vectors")
     return with_groups(keys, groups, ["h", "k"]).select("vec_id", "first", "copies")
@@ -138,28 +140,28 @@ def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFram
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold``.
 
-    ``vectors`` has vec_id and embedding. Returns one row for each vec_id, whose smallest usable
-    vector counts if it is repeated: vec_id, n_links (vectors linked
-    directly), component_id (smallest vec_id reachable) and kept (whether it is that one). Equal
-    vectors are compared once. Links inside a list are counted where they are found and sent on as
-    one row for each vector, so a large group is never written out as pairs. Vectors that are null, zero or not
-    finite, or of another length than most, link with nothing of another length. An empty table
-    gives no rows; other columns are ignored.
+    ``vectors`` has vec_id and embedding. Returns vec_id, n_links (vectors linked directly),
+    component_id (smallest vec_id reachable) and kept (whether it is that one). Of a repeated
+    vec_id the smallest usable vector counts. Equal vectors are compared once, and links inside a
+    list are counted where they are found, so a large group is never written out as pairs.
+    Vectors that are null, zero or not finite link with nothing, others with none of another
+    length. An empty table gives no rows; other columns are ignored.
     """
 
-    def scale(frames):
+    def sift(frames):
         for frame in frames:
-            usable, units = unit_vectors(frame["embedding"])
-            yield pd.DataFrame({"vec_id": frame["vec_id"][usable], "unit": list(units)})
+            yield frame[usable(frame["vector"])]
 
-    units = stored(vectors.select("vec_id", "embedding").mapInPandas(scale, "vec_id long, unit array<double>").groupBy(
-        "vec_id").agg(F.min("unit").alias("unit")), "units")
+    given = vectors.select("vec_id", F.col("embedding").alias("vector"))
+    # Vectors travel in the type they came in and are scaled where they are compared.
+    units = stored(given.mapInPandas(sift, f"vec_id long, vector {dict(given.dtypes)['vector']}").groupBy("vec_id").agg(
+        F.min("vector").alias("vector")), "vectors")
     equal = stored(copies_of(units), "copies")
     single = stored(units.join(equal, "vec_id", "left").filter("first IS NULL OR first = vec_id").select(
-        "vec_id", F.coalesce("copies", F.lit(1)).cast("long").alias("copies"), "unit"), "distinct-vectors")
+        "vec_id", F.coalesce("copies", F.lit(1)).cast("long").alias("copies"), "vector"), "distinct-vectors")
     found = None
-    for row in single.select(F.size("unit").alias("n")).distinct().collect():  # one length, unless models are mixed
-        links = _links_of(single.filter(F.size("unit") == row.n), row.n, threshold)
+    for row in single.select(F.size("vector").alias("n")).distinct().collect():  # one length, unless models are mixed
+        links = _links_of(single.filter(F.size("vector") == row.n), row.n, threshold)
         found = links if found is None else found.unionByName(links)
     everyone = vectors.select("vec_id").distinct()
     if found is None:
@@ -192,6 +194,6 @@ def _links_of(units: DataFrame, dimensions: int, threshold: float) -> DataFrame:
         "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "pivot", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "vec_id", "copies",
-        "unit", "pivots")
+        "vector", "pivots")
     return dealt.groupBy("pivot", "x", "y").applyInPandas(
         lambda group: compare(group, threshold), "vec_id long, n_links long, root long")
