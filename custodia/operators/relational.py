@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
 from custodia.functions.columns import valid_at
 
@@ -61,17 +61,33 @@ def update_from_join(target: DataFrame, source: DataFrame, keys: Sequence[str],
     return joined.select(*out)
 
 
-def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
-    """Select the declared columns in order, casting each; missing ones become typed NULLs."""
+def conform(df: DataFrame, schema: StructType | str, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Select the declared columns in order, casting each; missing ones become typed NULLs.
+
+    A missing or NULL value takes the column's default if ``defaults`` has one. Text longer than a
+    declared ``varchar(n)`` fails the job when it is read or written, as a table would refuse it.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    present = set(df.columns)
+    present, defaults = set(df.columns), defaults or {}
     return df.select(*[
-        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        _fitted(F.col(f.name) if f.name in present else F.lit(None), f, defaults.get(f.name)).alias(f.name)
         for f in schema.fields
     ])
 
 
+def _fitted(value: Column, field: StructField, default) -> Column:
+    limited = isinstance(field.dataType, VarcharType)
+    kind = StringType() if limited else field.dataType
+    value = value.cast(kind)
+    if default is not None:
+        value = F.coalesce(value, F.lit(default).cast(kind))
+    if limited:
+        error = F.raise_error(F.lit(f"text in {field.name} is longer than {field.dataType.length} characters"))
+        value = F.when(F.char_length(value) > field.dataType.length, error.cast(kind)).otherwise(value)
+    return value
+
+
 def union_branches(branches: Sequence[DataFrame], schema: StructType | str) -> DataFrame:
     """Bag union of branches after fitting each to one output schema."""
     fitted = [conform(b, schema) for b in branches]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from custodia.operators.graph import connected_components, transitive_closure
-from custodia.operators.relational import assign_row_numbers, exists_flag, one_per_key, union_branches
+from custodia.operators.relational import (assign_row_numbers, conform, exists_flag, join_point_in_time, one_per_key,
+                                           union_branches, update_from_join)
 
 
 def test_one_per_key_keeps_greatest_order_with_null_lowest(spark):
@@ -102,3 +103,30 @@ def test_report_date_is_validated():
     assert parse_date("2026-06-30") == dt.datetime(2026, 6, 30)
     with pytest.raises(ValueError):
         parse_date("30th of June")
+
+
+def test_conform_fills_defaults_and_refuses_long_text(spark):
+    df = spark.createDataFrame([(1, "abc", None), (2, None, 5)], "id int, code string, n int")
+    fitted = conform(df, "code varchar(3), n long, state string, id long", {"n": 7, "state": "new"})
+    assert [tuple(r) for r in fitted.orderBy("id").collect()] == [("abc", 7, "new", 1), (None, 5, "new", 2)]
+    assert dict(fitted.dtypes) == {"code": "string", "n": "bigint", "state": "string", "id": "bigint"}
+    with pytest.raises(Exception, match="text in code is longer than 2 characters"):
+        conform(df, "code varchar(2)").collect()
+
+
+def test_joined_update_changes_matched_rows_only(spark):
+    target = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "id int, name string, n int")
+    source = spark.createDataFrame([(1, "A"), (2, None), (9, "Z")], "id int, new_name string")
+    got = update_from_join(target, source, ["id"], {"name": F.col("new_name")})
+    assert sorted(tuple(r) for r in got.filter("id <> 2").collect()) == [(1, "A", 10), (3, "c", 30)]
+    assert tuple(got.filter("id = 2").first()) == (2, None, 20)
+
+
+def test_point_in_time_join_keeps_every_version_valid_that_day(spark):
+    rows = spark.createDataFrame([(1,), (2,)], "id int")
+    history = spark.sql("""SELECT * FROM VALUES
+        (1, 'old', timestamp_ntz'2020-01-01', timestamp_ntz'2021-12-31'), (1, 'now', timestamp_ntz'2022-01-01', NULL),
+        (1, 'also', NULL, timestamp_ntz'2022-06-01'), (2, 'ended', NULL, timestamp_ntz'2022-05-31')
+        AS t (id, version, start_date, end_date)""")
+    got = join_point_in_time(rows, history, ["id"], F.lit("2022-06-01").cast("timestamp_ntz"))
+    assert sorted((r.id, r.version or "") for r in got.collect()) == [(1, "also"), (1, "now"), (2, "")]
